@@ -404,3 +404,49 @@ def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unparsed_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.unparsed_values(_raw_sources(spark, source_dir))
+
+
+# Load audit -------------------------------------------------------------------------
+
+# Each warehouse table and the raw source it is built from.
+TABLE_SOURCES = {
+    "dim_customer": "survey_responses",
+    "dim_restaurant": "order_history",
+    "dim_customer_orders": "order_history",
+    "dim_time": "order_history",
+    "fact_orders": "order_history",
+    "dim_user": "app_clickstream",
+    "fact_app_events": "app_clickstream",
+    "fact_reviews": "product_reviews",
+    "dim_reviewer": "product_reviews",
+}
+
+
+def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read from each table's source and rows the table holds once built.
+
+    Source and table counts are one-row aggregates tagged with the table name and
+    folded together with a grouped ``max`` (no join between them).
+    """
+    from functools import reduce
+
+    src = _src(spark, source_dir)
+    tables = built_tables(spark, source_dir)
+    parts = []
+    for table, source in TABLE_SOURCES.items():
+        parts.append(
+            src.read(source).agg(F.count(F.lit(1)).alias("source_rows")).select(
+                F.lit(table).alias("table_name"), "source_rows",
+                F.lit(None).cast("bigint").alias("loaded_rows"),
+            )
+        )
+        parts.append(
+            tables[table].agg(F.count(F.lit(1)).alias("loaded_rows")).select(
+                F.lit(table).alias("table_name"),
+                F.lit(None).cast("bigint").alias("source_rows"), "loaded_rows",
+            )
+        )
+    counts = reduce(lambda a, b: a.unionByName(b), parts)
+    return counts.groupBy("table_name").agg(
+        F.max("source_rows").alias("source_rows"), F.max("loaded_rows").alias("loaded_rows")
+    )
