@@ -56,8 +56,10 @@ def score_texts(texts: DataFrame, text_col: str, lexicon: DataFrame, out_col: st
         F.col("_i").isNotNull() & F.col("_prev2").isin(NEGATIONS)
     )
     raw_value = F.col("_p") * F.coalesce(F.col("_i"), F.lit(1.0))
+    # greatest/least skip nulls, so only tokens with a polarity are clamped and scored.
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_value))
-    value = F.when(negated, clamped * F.lit(NEGATION_FACTOR)).otherwise(clamped)
+    signed = F.when(negated, clamped * F.lit(NEGATION_FACTOR)).otherwise(clamped)
+    value = F.when(F.col("_p").isNotNull(), signed)
     return scored.groupBy(text_col).agg(
         F.coalesce(F.avg(value), F.lit(0.0)).alias(out_col)
     )
