@@ -26,9 +26,13 @@ EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})Z?$"
 # A yyyy-mm-dd date, alone or followed by a space or "T" and a time.
 EVENT_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})([ T].+)?$"
 
-_MONTH_NUMBER = F.create_map(
-    *[x for i, name in enumerate(MONTHS, start=1) for x in (F.lit(name), F.lit(i))]
-)
+
+
+def _month_number(name: Column) -> Column:
+    numbers = F.create_map(
+        *[x for i, month in enumerate(MONTHS, start=1) for x in (F.lit(month), F.lit(i))]
+    )
+    return F.try_element_at(numbers, name)
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
@@ -42,7 +46,7 @@ def order_time(c: Column) -> Column:
     hour12 = _group(text, ORDER_TIME_PATTERN, 1).try_cast("int")
     minute = _group(text, ORDER_TIME_PATTERN, 2).try_cast("int")
     pm = F.lower(_group(text, ORDER_TIME_PATTERN, 3)) == F.lit("pm")
-    month = F.try_element_at(_MONTH_NUMBER, F.lower(_group(text, ORDER_TIME_PATTERN, 4)))
+    month = _month_number(F.lower(_group(text, ORDER_TIME_PATTERN, 4)))
     day = _group(text, ORDER_TIME_PATTERN, 5).try_cast("int")
     year = _group(text, ORDER_TIME_PATTERN, 6).try_cast("int")
     hour24 = F.when(pm, hour12 % 12 + 12).otherwise(hour12 % 12)

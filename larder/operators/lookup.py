@@ -31,10 +31,19 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _condition(fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], null_safe: bool) -> Column:
+_RIGHT = "__lk_"
+
+
+def _renamed(dim: DataFrame) -> DataFrame:
+    """The dimension with prefixed column names, so joins never resolve ambiguously."""
+    return dim.select(*[F.col(c).alias(_RIGHT + c) for c in dim.columns])
+
+
+def _condition(pairs: list[tuple[str, str]], null_safe: bool) -> Column:
     cond = None
     for f_col, d_col in pairs:
-        term = fact[f_col].eqNullSafe(dim[d_col]) if null_safe else fact[f_col] == dim[d_col]
+        left, right = F.col(f_col), F.col(_RIGHT + d_col)
+        term = left.eqNullSafe(right) if null_safe else left == right
         cond = term if cond is None else cond & term
     return cond
 
@@ -50,13 +59,15 @@ def lookup(
     total_weight: int | None = None,
     null_safe: bool = False,
     max_broadcast: int | None = None,
+    hot_fanout: int = HOT_FANOUT,
 ) -> DataFrame:
     """Attach ``columns`` of ``dim`` to every ``fact`` row matching on ``on`` pairs.
 
     ``dim`` must be unique on its join columns and already materialised when ``rows``
     is given; otherwise it is checkpointed here and counted.  ``how`` is ``left`` or
     ``inner``.  Dimension join columns are dropped from the output, so name the
-    attached columns apart from the fact's.
+    attached columns apart from the fact's.  At most ``hot_fanout`` keys can reach the
+    hot share, which bounds the broadcast side of the split.
     """
     spark = fact.sparkSession
     if rows is None:
@@ -69,21 +80,24 @@ def lookup(
         keep.append(weight_col)
     small = dim.select(*keep)
 
-    def attach(left: DataFrame, right: DataFrame, join_how: str) -> DataFrame:
-        joined = left.join(right, _condition(left, right, on, null_safe), join_how)
-        return joined.select(*[left[c] for c in left.columns], *[right[c] for c in columns])
+    def attach(left: DataFrame, right: DataFrame, join_how: str, broadcast: bool) -> DataFrame:
+        renamed = _renamed(right)
+        renamed = F.broadcast(renamed) if broadcast else renamed
+        joined = left.join(renamed, _condition(on, null_safe), join_how)
+        return joined.select(
+            *[F.col(c) for c in left.columns], *[F.col(_RIGHT + c).alias(c) for c in columns]
+        )
 
     if rows <= limit or weight_col is None:
-        hinted = F.broadcast(small) if rows <= limit else small
-        return attach(fact, hinted, how)
+        return attach(fact, small, how, broadcast=rows <= limit)
 
     if total_weight is None:
         total_weight = dim.agg(F.sum(weight_col)).first()[0] or 0
-    threshold = max(1, total_weight // HOT_FANOUT)
-    hot = F.broadcast(small.where(F.col(weight_col) >= threshold))
+    threshold = max(1, total_weight // hot_fanout)
+    hot = small.where(F.col(weight_col) >= threshold)
     cold = small.where(F.col(weight_col) < threshold)
-    hot_keys = F.broadcast(small.where(F.col(weight_col) >= threshold).select(*dim_keys))
-    hot_part = attach(fact, hot, "inner")
-    rest = fact.join(hot_keys, _condition(fact, hot_keys, on, null_safe), "left_anti")
-    cold_part = attach(rest, cold, how)
+    hot_part = attach(fact, hot, "inner", broadcast=True)
+    hot_keys = F.broadcast(_renamed(hot.select(*dim_keys)))
+    rest = fact.join(hot_keys, _condition(on, null_safe), "left_anti")
+    cold_part = attach(rest, cold, how, broadcast=False)
     return hot_part.unionByName(cold_part)

@@ -160,13 +160,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+# Stand-in for a quoted empty field while reading; the reader would otherwise treat it
+# like the unquoted empty field, which means null.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a staging export back as text, in the dialect it was written with."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return (
+    raw = (
         spark.read.options(**READ_OPTIONS)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .schema(schema)
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c)
+            for c in columns
+        ]
+    )
