@@ -12,8 +12,12 @@ NULL_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Leading or trailing Unicode white space, tabs and no-break spaces included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tabs, line breaks, no-break and
+# typographic spaces included.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 _SPACE_RUN = r"(?U)\s+"
 
 
@@ -28,8 +32,11 @@ def present(c: Column) -> Column:
 
 
 def strip(c: Column) -> Column:
-    """Remove leading and trailing white space of every kind (``F.trim`` leaves tabs)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space of every kind (``F.trim`` leaves tabs).
+
+    A character-set trim, not a regular expression, so it stays cheap per row.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_spaces(c: Column) -> Column:

@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import collapse_spaces, strip
 
-# English month names, January first, as written in order times.
-MONTHS = [
-    "january", "february", "march", "april", "may", "june", "july", "august",
-    "september", "october", "november", "december",
-]
-
 # "09:19 PM, March 05 2024": hour, minute and day with one or two digits.
 ORDER_TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}) ([AaPp][Mm]), ([A-Za-z]+) (\d{1,2}) (\d{4})$"
 
@@ -28,40 +22,44 @@ EVENT_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})([ T].+)?$"
 
 
 
-def _month_number(name: Column) -> Column:
-    numbers = F.create_map(
-        *[x for i, month in enumerate(MONTHS, start=1) for x in (F.lit(month), F.lit(i))]
-    )
-    return F.try_element_at(numbers, name)
-
-
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
 def order_time(c: Column) -> Column:
-    """Parse an order placement time; null when missing, malformed or impossible."""
+    """Parse an order placement time; null when missing, malformed or impossible.
+
+    One pattern match validates the layout.  The calendar date is parsed as a DATE
+    (impossible dates such as February 30 give null) and the clock time is added as a
+    day-time interval, so the result never passes through the session time zone.
+    Field access uses plain substring splits rather than further regular expressions.
+    """
     text = collapse_spaces(c)
-    matched = text.rlike(ORDER_TIME_PATTERN)
-    hour12 = _group(text, ORDER_TIME_PATTERN, 1).try_cast("int")
-    minute = _group(text, ORDER_TIME_PATTERN, 2).try_cast("int")
-    pm = F.lower(_group(text, ORDER_TIME_PATTERN, 3)) == F.lit("pm")
-    month = _month_number(F.lower(_group(text, ORDER_TIME_PATTERN, 4)))
-    day = _group(text, ORDER_TIME_PATTERN, 5).try_cast("int")
-    year = _group(text, ORDER_TIME_PATTERN, 6).try_cast("int")
+    clock = F.substring_index(text, ", ", 1)
+    day = F.try_to_date(F.substring_index(text, ", ", -1), "MMMM d yyyy")
+    hour12 = F.substring_index(clock, ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(clock, " ", 1), ":", -1).try_cast("int")
+    pm = F.lower(F.substring_index(clock, " ", -1)) == F.lit("pm")
     hour24 = F.when(pm, hour12 % 12 + 12).otherwise(hour12 % 12)
-    valid = matched & hour12.between(1, 12) & minute.between(0, 59) & month.isNotNull()
+    valid = text.rlike(ORDER_TIME_PATTERN) & hour12.between(1, 12) & minute.between(0, 59)
     return F.when(
         valid,
-        F.try_make_timestamp_ntz(year, month, day, hour24, minute, F.lit(0)),
+        day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour24, minute, F.lit(0)),
     )
 
 
 def event_time(c: Column) -> Column:
-    """Parse a stripped event timestamp as a zone-less timestamp, else null."""
+    """Parse a stripped event timestamp as a zone-less timestamp, else null.
+
+    The layout is fixed-width once validated, so the fields are plain substrings.
+    """
     text = strip(c)
-    parts = [_group(text, EVENT_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_make_timestamp_ntz(*parts))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    return F.when(
+        text.rlike(EVENT_TIME_PATTERN),
+        F.try_make_timestamp_ntz(
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
+        ),
+    )
 
 
 def event_date(c: Column) -> Column:
@@ -69,7 +67,7 @@ def event_date(c: Column) -> Column:
     text = strip(c)
     return F.when(
         text.rlike(EVENT_DATE_PATTERN),
-        F.try_to_date(_group(text, EVENT_DATE_PATTERN, 1), "yyyy-MM-dd"),
+        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
     )
 
 

@@ -25,7 +25,23 @@ SOURCE_SCHEMAS = {
 
 def read_parquet_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet source by column name with a declared schema (no inference)."""
-    return spark.read.schema(schema).parquet(path)
+    return spreading(spark.read.schema(schema).parquet(path))
+
+
+def spreading(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    Parquet splits at row groups, so a small file written as a single row group scans in
+    one task and leaves every other core idle through the parsing that follows.  Such a
+    scan is hashed on its unique ``line_no`` over the available slots (hashing needs no
+    sort, unlike a round-robin deal); a large source, which already has at least that
+    many splits, is left exactly as scanned (no extra shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    key = [schemas.LINE_NO] if schemas.LINE_NO in df.columns else []
+    return df.repartition(slots, *key)
 
 
 @dataclass(frozen=True)
