@@ -9,6 +9,7 @@ versions and raises, leaving the stored tables untouched.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -182,16 +183,20 @@ def warehouse_refresh_from(
             read(lexicon_source, "sentiment_lexicon"), database=database,
         )),
     ]
-    results, failures = [], []
-    for name, step in steps:
-        try:
-            results.append(step())
-        except Exception as exc:  # keep going; report every failed source at the end
-            failures.append(f"{name}: {exc}")
+    # The four stars share nothing, so their jobs run side by side; each load still
+    # validates before it publishes, and a failure leaves only its own star untouched.
+    results, failures = {}, []
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:  # keep going; report every failed source at the end
+                failures.append(f"{name}: {exc}")
     if failures:
         raise RuntimeError("warehouse refresh failed for " + " | ".join(failures))
     register_mart_views(spark, database)
-    return reduce(lambda a, b: a.unionByName(b), results)
+    return reduce(lambda a, b: a.unionByName(b), [results[name] for name, _ in steps])
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
