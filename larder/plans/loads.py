@@ -153,38 +153,31 @@ def reviews_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews_load_from(spark, src.reviews(), src.lexicon())
 
 
-def warehouse_refresh_from(
+def refresh_stars(
     spark: SparkSession,
-    survey_source: str,
-    orders_source: str,
-    clickstream_source: str,
-    reviews_source: str,
-    lexicon_source: str,
+    survey_raw: DataFrame,
+    orders_raw: DataFrame,
+    clickstream_raw: DataFrame,
+    reviews_raw: DataFrame,
+    lexicon: DataFrame,
     database: str = WAREHOUSE_DB,
 ) -> DataFrame:
     """Rebuild all nine tables from four independent sources, then register the marts.
 
-    A failing source does not stop the others; after trying all four the refresh raises
-    naming every failure, and the failed sources' tables keep their previous content.
+    The four stars share nothing, so their jobs run side by side; each load validates
+    before it publishes.  A failing source does not stop the others: after trying all
+    four the refresh raises naming every failure, and a failed source's tables keep
+    their previous content.
     """
     from larder.plans.views import register_mart_views
-    from larder.sources.raw import SOURCE_SCHEMAS, read_parquet_source
-
-    def read(path: str, name: str) -> DataFrame:
-        return read_parquet_source(spark, path, SOURCE_SCHEMAS[name])
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     steps = [
-        ("survey", lambda: customer_survey_load_from(spark, read(survey_source, "survey_responses"), database=database)),
-        ("orders", lambda: orders_load_from(spark, read(orders_source, "order_history"), database=database)),
-        ("clickstream", lambda: clickstream_load_from(spark, read(clickstream_source, "app_clickstream"), database=database)),
-        ("reviews", lambda: reviews_load_from(
-            spark, read(reviews_source, "product_reviews"),
-            read(lexicon_source, "sentiment_lexicon"), database=database,
-        )),
+        ("survey", lambda: customer_survey_load_from(spark, survey_raw, database=database)),
+        ("orders", lambda: orders_load_from(spark, orders_raw, database=database)),
+        ("clickstream", lambda: clickstream_load_from(spark, clickstream_raw, database=database)),
+        ("reviews", lambda: reviews_load_from(spark, reviews_raw, lexicon, database=database)),
     ]
-    # The four stars share nothing, so their jobs run side by side; each load still
-    # validates before it publishes, and a failure leaves only its own star untouched.
     results, failures = {}, []
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = {name: pool.submit(step) for name, step in steps}
@@ -199,6 +192,62 @@ def warehouse_refresh_from(
     return reduce(lambda a, b: a.unionByName(b), [results[name] for name, _ in steps])
 
 
+def warehouse_refresh_from(
+    spark: SparkSession,
+    survey_source: str,
+    orders_source: str,
+    clickstream_source: str,
+    reviews_source: str,
+    lexicon_source: str,
+    database: str = WAREHOUSE_DB,
+) -> DataFrame:
+    """Full refresh from four raw Parquet sources (with ``line_no``) and the lexicon."""
+    from larder.sources.raw import SOURCE_SCHEMAS, read_parquet_source
+
+    def read(path: str, name: str) -> DataFrame:
+        return read_parquet_source(spark, path, SOURCE_SCHEMAS[name])
+
+    return refresh_stars(
+        spark,
+        read(survey_source, "survey_responses"),
+        read(orders_source, "order_history"),
+        read(clickstream_source, "app_clickstream"),
+        read(reviews_source, "product_reviews"),
+        read(lexicon_source, "sentiment_lexicon"),
+        database,
+    )
+
+
+def warehouse_refresh_from_csv(
+    spark: SparkSession,
+    survey_csv: str,
+    orders_csv: str,
+    clickstream_csv: str,
+    reviews_csv: str,
+    lexicon_source: str,
+    database: str = WAREHOUSE_DB,
+) -> DataFrame:
+    """Full refresh from the original CSV exports; the review export is Latin-1.
+
+    Each file is read by header name with quoted commas and line breaks allowed, and
+    its rows are numbered in file order to drive positional and first-appearance keys.
+    """
+    from larder.sources import csv as csv_source
+    from larder.sources.raw import SOURCE_SCHEMAS, read_parquet_source
+
+    return refresh_stars(
+        spark,
+        csv_source.read_csv_source(spark, survey_csv, csv_source.SURVEY_HEADERS),
+        csv_source.read_csv_source(spark, orders_csv, csv_source.ORDER_HEADERS),
+        csv_source.read_csv_source(spark, clickstream_csv, csv_source.CLICKSTREAM_HEADERS),
+        csv_source.read_csv_source(
+            spark, reviews_csv, csv_source.REVIEW_HEADERS, encoding="ISO-8859-1"
+        ),
+        read_parquet_source(spark, lexicon_source, SOURCE_SCHEMAS["sentiment_lexicon"]),
+        database,
+    )
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceFolder(spark, source_dir)
     return warehouse_refresh_from(

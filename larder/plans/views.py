@@ -75,6 +75,54 @@ def register_mart_views(spark: SparkSession, warehouse_db: str = "dw") -> list[s
     return created
 
 
+# Grouping keys of the order marts that aggregate orders_base.
+ORDER_MART_KEYS = {
+    "v_revenue_daily": ["order_date"],
+    "v_revenue_by_area": ["city", "subzone"],
+    "v_order_status_ratio": ["order_status"],
+    "v_top_restaurants": ["restaurant_id", "restaurant_name", "city", "subzone"],
+}
+
+
+def order_mart_counts(base: DataFrame) -> DataFrame:
+    """Row counts of the six order marts from one pass over ``orders_base``.
+
+    One grouping-sets aggregation yields every group of the four grouped marts (told
+    apart by ``grouping_id``) plus the empty grouping, whose row counts the base and
+    its rows with a readable distance.  Counting groups per grouping id gives each
+    mart's size without building the marts one by one.
+    """
+    sets = [[F.col(c) for c in keys] for keys in ORDER_MART_KEYS.values()] + [[]]
+    keys = sorted({c for ks in ORDER_MART_KEYS.values() for c in ks})
+    grouped = base.groupingSets(sets, *keys).agg(
+        F.grouping_id(*keys).alias("_gid"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("distance_km").isNotNull()).alias("_with_distance"),
+    )
+    gid_of = {}
+    for view, ks in ORDER_MART_KEYS.items():
+        gid_of[view] = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in ks)
+    everything = (1 << len(keys)) - 1
+    view = F.lit(None).cast("string")
+    for name, gid in gid_of.items():
+        view = F.when(F.col("_gid") == F.lit(gid), F.lit(name)).otherwise(view)
+    marts_part = grouped.where(F.col("_gid") != F.lit(everything)).groupBy(
+        view.alias("view")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    totals = grouped.where(F.col("_gid") == F.lit(everything)).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("v_orders_base").alias("view"), F.col("_rows").alias("rows")),
+                F.struct(
+                    F.lit("v_distance_items_dist").alias("view"),
+                    F.col("_with_distance").alias("rows"),
+                ),
+            )
+        ).alias("t")
+    ).select("t.view", "t.rows")
+    return marts_part.unionByName(totals)
+
+
 def count_views(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     parts = [
         frames[name].agg(F.count(F.lit(1)).alias("rows")).select(
@@ -86,5 +134,23 @@ def count_views(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count of each of the eight marts, built from the raw sources."""
-    return count_views(spark, mart_frames(spark, source_dir))
+    """Row count of each of the eight marts, built from the raw sources.
+
+    The six order marts are counted in one pass over the order base; the event and
+    review marts are counted from their own facts.
+    """
+    src = SourceFolder(spark, source_dir)
+    base = marts.orders_base_from(OrderStar(src.orders()))
+    events = clickstream.typed_events(src.clickstream())
+    fact_reviews = reviews.fact_reviews(src.reviews(), src.lexicon())
+    others = reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
+            for name, df in (
+                ("v_event_funnel", marts.event_funnel(events)),
+                ("v_reviews_summary", marts.reviews_summary(fact_reviews)),
+            )
+        ],
+    )
+    return order_mart_counts(base).unionByName(others)

@@ -77,3 +77,28 @@ def test_layout_reads_back_the_fact(spark, small_dir):
     assert stored_rows.exceptAll(fact).count() == 0 and fact.exceptAll(stored_rows).count() == 0
     plan = spark.table("dw.fact_orders").where("order_month = DATE'2024-03-01'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_refresh_from_original_csv_exports(spark, small_dir, tmp_path):
+    """CSV exports with the original headers load to the same tables as the raw tables."""
+    from larder.sources import csv as csv_source
+    from larder.sources.raw import SourceFolder
+
+    src = SourceFolder(spark, small_dir)
+    paths = {}
+    for name, headers, df, encoding in (
+        ("survey", csv_source.SURVEY_HEADERS, src.survey(), "UTF-8"),
+        ("orders", csv_source.ORDER_HEADERS, src.orders(), "UTF-8"),
+        ("clicks", csv_source.CLICKSTREAM_HEADERS, src.clickstream(), "UTF-8"),
+        ("reviews", csv_source.REVIEW_HEADERS, src.reviews(), "ISO-8859-1"),
+    ):
+        out = str(tmp_path / name)
+        ordered = df.orderBy("line_no").select(*[df[c].alias(h) for h, c in headers.items()])
+        ordered.coalesce(1).write.options(**csv_source.WRITE_OPTIONS).option("encoding", encoding).csv(out)
+        paths[name] = out
+    counts = {r.table_name: r.rows for r in loads.warehouse_refresh_from_csv(
+        spark, paths["survey"], paths["orders"], paths["clicks"], paths["reviews"],
+        src.path("sentiment_lexicon"),
+    ).collect()}
+    expected = {r.table_name: r.rows for r in loads.warehouse_refresh(spark, small_dir).collect()}
+    assert counts == expected
