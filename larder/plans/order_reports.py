@@ -202,3 +202,25 @@ def revenue_running_total(daily: DataFrame) -> DataFrame:
         F.sum("revenue").over(running).cast(REVENUE).alias("cumulative_revenue"),
         F.sum("revenue").over(week).cast(REVENUE).alias("revenue_7d"),
     )
+
+
+def restaurant_hourly_load(fact: DataFrame) -> DataFrame:
+    """Orders per restaurant and hour of placement, with the share of the restaurant's day.
+
+    Sizes kitchen staffing per restaurant.  The per-restaurant total is a window over
+    the aggregated (restaurant, hour) rows - at most 24 per restaurant.
+    """
+    counts = fact.groupBy("restaurant_id", F.hour("order_placed_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    total = F.sum("orders").over(Window.partitionBy("restaurant_id"))
+    return counts.select(
+        "restaurant_id", "hour", "orders", marts.share_percent(F.col("orders"), total).alias("pct")
+    )
+
+
+def delivery_type_mix_daily(base: DataFrame) -> DataFrame:
+    """Orders and revenue per day and delivery type (platform or self delivery)."""
+    return base.groupBy("order_date", "delivery_type").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")
+    )

@@ -450,3 +450,13 @@ def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.groupBy("table_name").agg(
         F.max("source_rows").alias("source_rows"), F.max("loaded_rows").alias("loaded_rows")
     )
+
+
+def restaurant_hourly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_reports.restaurant_hourly_load(_fact_orders(spark, source_dir))
+
+
+def delivery_type_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_reports.delivery_type_mix_daily(_base(spark, source_dir)).orderBy(
+        "order_date", F.col("delivery_type").asc_nulls_last()
+    )

@@ -9,6 +9,8 @@ the plans.  Reports whose result is approximate by design have no statement here
 
 from __future__ import annotations
 
+from larder.schemas import CLICKSTREAM_COLUMNS, ORDER_COLUMNS, REVIEW_COLUMNS, SURVEY_COLUMNS
+
 # Null markers read as missing (besides the empty field), as in the text functions.
 _TOKENS = (
     "('#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
@@ -722,3 +724,58 @@ ORACLE_SQL = {
     "staging_exports": STAGING_EXPORTS_SQL,
     "fact_orders_layout": FACT_ORDERS_LAYOUT_SQL,
 }
+
+# --- Source audits --------------------------------------------------------------------
+
+_SOURCE_COLUMNS = {
+    "survey_responses": ["line_no"] + SURVEY_COLUMNS,
+    "order_history": ["line_no"] + ORDER_COLUMNS,
+    "app_clickstream": ["line_no"] + CLICKSTREAM_COLUMNS,
+    "product_reviews": ["line_no"] + REVIEW_COLUMNS,
+}
+
+RAW_NULL_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS total_rows, "
+    f"COUNT(*) FILTER (WHERE {_present(f'CAST({c} AS VARCHAR)')} IS NULL) AS missing FROM {t}"
+    for t, cols in _SOURCE_COLUMNS.items()
+    for c in cols
+)
+
+
+def _distance(c: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_replace(lower({c}), '[^0-9.]', '', 'g'), '') AS DECIMAL(18,6))"
+
+
+_PARSED_COLUMNS = (
+    [("order_history", "order_placed_at", _order_time)]
+    + [("order_history", m, _number) for m in MONEY]
+    + [("order_history", "distance", _distance)]
+    + [("app_clickstream", "session_id", _number), ("app_clickstream", "amount", _number),
+       ("app_clickstream", "event_time", _event_date)]
+    + [("product_reviews", "score", _number), ("product_reviews", "time", _number)]
+    + [("survey_responses", c, _number) for c in (
+        "age", "family_size", "restaurant_rating", "delivery_rating", "no_of_orders_placed",
+        "delivery_time", "order_value")]
+)
+
+UNPARSED_VALUES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"COUNT(*) FILTER (WHERE {_present(c)} IS NOT NULL) AS present, "
+    f"COUNT(*) FILTER (WHERE {_present(c)} IS NOT NULL AND {parse(_present(c))} IS NULL) AS bad FROM {t}"
+    for t, c, parse in _PARSED_COLUMNS
+)
+
+ORACLE_SQL["raw_null_profile"] = RAW_NULL_PROFILE_SQL
+ORACLE_SQL["unparsed_values"] = UNPARSED_VALUES_SQL
+
+RESTAURANT_HOURLY_LOAD_SQL = f"""WITH {_FACT}
+SELECT restaurant_id, CAST(hour(order_placed_at) AS INTEGER) AS hour, COUNT(*) AS orders,
+  {_pct('COUNT(*)', 'SUM(COUNT(*)) OVER (PARTITION BY restaurant_id)')} AS pct
+FROM fact GROUP BY 1, 2"""
+
+DELIVERY_TYPE_MIX_DAILY_SQL = f"""WITH {_BASE}
+SELECT order_date, delivery_type, COUNT(*) AS orders, CAST(SUM(total) AS DECIMAL(20,2)) AS revenue
+FROM base GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"""
+
+ORACLE_SQL["restaurant_hourly_load"] = RESTAURANT_HOURLY_LOAD_SQL
+ORACLE_SQL["delivery_type_mix_daily"] = DELIVERY_TYPE_MIX_DAILY_SQL
