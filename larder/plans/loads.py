@@ -294,13 +294,15 @@ def fact_orders_layout(spark: SparkSession, source_dir: str, database: str = WAR
 
     Inside each month the rows are range-partitioned and sorted on restaurant, then
     customer and status, so Parquet min/max statistics let a restaurant lookup skip
-    most files; customer ids also get Bloom filters.  Returns stored rows per month.
+    most files; customer ids also get Bloom filters.  The customer is part of the range
+    key so that a restaurant holding a large share of a month's orders is spread over
+    several files instead of one task.  Returns stored rows per month.
     """
     raw = SourceFolder(spark, source_dir).orders()
     fact = OrderStar(raw).fact_wide().select(*_stored("fact_orders"))
     laid_out = fact.withColumn(
         "order_month", F.trunc("order_placed_at", "month").cast("date")
-    ).repartitionByRange("order_month", "restaurant_id")
+    ).repartitionByRange("order_month", "restaurant_id", "customer_id")
     versions = VersionedWrite(spark, database)
     versions.write(
         "fact_orders", laid_out,
