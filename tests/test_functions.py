@@ -1,4 +1,7 @@
-"""Column rules on small hand-built rows, odd values included."""
+"""Column rules on small hand-built rows, odd values included.
+
+All values are made up for these tests.
+"""
 
 from datetime import datetime
 from decimal import Decimal

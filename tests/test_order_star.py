@@ -9,6 +9,8 @@ from larder import schemas
 from larder.plans import dashboards, marts, orders
 from larder.plans.orders import OrderStar
 
+# Made-up raw orders for this test: a padded and a conflicting restaurant name, an
+# unreadable total, a missing distance and item list, and an unparseable time.
 ROWS = [
     (1, "1", "10", "Bistro", "North", "Alpha", "a", "11:38 PM, September 10 2024", "Delivered", "3km", "2 x Soup, 1 x Tea", "100.00"),
     (2, "2", "10", " Annex ", "South", "Alpha", "b", "11:38 PM, September 10 2024", "Rejected", "<1km", "1 x Tea", "50.50"),
