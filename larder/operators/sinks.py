@@ -42,6 +42,7 @@ class PendingTable:
     path: str
     metrics: dict = field(default_factory=dict)
     partition_by: tuple = ()
+    schema: object = None
 
 
 @dataclass
@@ -86,12 +87,16 @@ class VersionedWrite:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        table = PendingTable(name, path, dict(obs.get) if obs else {}, tuple(partition_by or ()))
+        table = PendingTable(
+            name, path, dict(obs.get) if obs else {}, tuple(partition_by or ()), out.schema
+        )
         self.pending[name] = table
         return table
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.pending[name].path)
+        """The rows written for ``name`` (an empty write has no files to infer from)."""
+        table = self.pending[name]
+        return self.spark.read.schema(table.schema).parquet(table.path)
 
     def discard(self) -> None:
         """Remove the folders this run wrote (used when validation fails)."""
@@ -115,8 +120,12 @@ class VersionedWrite:
                 self.spark.catalog.refreshTable(qualified)
                 continue
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            # Partition columns are inferred from the folder layout.
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{table.path}'")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
+            partitioned = f" PARTITIONED BY ({', '.join(wanted)})" if wanted else ""
+            self.spark.sql(
+                f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} "
+                f"LOCATION '{table.path}'"
+            )
             if wanted:
                 # The catalog tracks partitions of partitioned tables; register them.
                 self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")

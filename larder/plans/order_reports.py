@@ -26,15 +26,20 @@ def revenue_reconciliation(base: DataFrame) -> DataFrame:
 
     parts = [
         totals("orders_base", base, F.count(F.lit(1)), F.sum("total")),
-        totals("revenue_daily", marts.revenue_daily(base), F.sum("orders"), F.sum("revenue")),
-        totals("revenue_by_area", marts.revenue_by_area(base), F.sum("orders"), F.sum("revenue")),
+        totals("revenue_daily", marts.revenue_daily(base), _orders_sum(), F.sum("revenue")),
+        totals("revenue_by_area", marts.revenue_by_area(base), _orders_sum(), F.sum("revenue")),
         totals(
-            "restaurant_revenue", marts.restaurant_revenue(base), F.sum("orders"), F.sum("revenue")
+            "restaurant_revenue", marts.restaurant_revenue(base), _orders_sum(), F.sum("revenue")
         ),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _orders_sum() -> F.Column:
+    """Sum of a mart's order counts; a mart with no groups holds zero orders."""
+    return F.coalesce(F.sum("orders"), F.lit(0))
+
+
 def revenue_by_city_month(base: DataFrame) -> DataFrame:
     return base.groupBy("city", times.month_start(F.col("order_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")

@@ -120,7 +120,13 @@ def order_mart_counts(base: DataFrame) -> DataFrame:
             )
         ).alias("t")
     ).select("t.view", "t.rows")
-    return marts_part.unionByName(totals)
+    # Every view reports a count, zero included: with no orders the grouping emits no rows.
+    zeros = base.sparkSession.createDataFrame(
+        [(name, 0) for name in ["v_orders_base", "v_distance_items_dist", *ORDER_MART_KEYS]],
+        "view string, rows bigint",
+    )
+    counts = marts_part.unionByName(totals).unionByName(zeros)
+    return counts.groupBy("view").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
 def count_views(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
