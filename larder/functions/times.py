@@ -94,3 +94,17 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
+
+
+def wall_clock_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zone-less timestamp, from its own fields.
+
+    Differences of these values are exact whatever the session time zone; converting to
+    a zoned timestamp first would gain or lose an hour across daylight-saving changes.
+    """
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86400)
+        + F.hour(ts) * F.lit(3600)
+        + F.minute(ts) * F.lit(60)
+        + F.second(ts)
+    )

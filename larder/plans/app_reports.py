@@ -109,8 +109,8 @@ def session_summary(events: DataFrame, users: UserDimension) -> DataFrame:
         how="inner", weight_col="_rows", rows=users.rows,
         total_weight=users.events, null_safe=True,
     )
-    duration = F.unix_timestamp(F.col("last_event").cast("timestamp")) - F.unix_timestamp(
-        F.col("first_event").cast("timestamp")
+    duration = times.wall_clock_seconds(F.col("last_event")) - times.wall_clock_seconds(
+        F.col("first_event")
     )
     return labelled.select(
         "user_sk", "sessionid", "events", "first_event", "last_event",

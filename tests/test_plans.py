@@ -61,3 +61,17 @@ def test_approx_quantiles_within_rank_tolerance(spark, small_dir):
             slack = max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and any(abs(k - target) <= slack for k in ranks)
+
+
+@pytest.mark.parametrize("name", ["session_summary", "dim_time", "hourly_events_by_type", "reviews_monthly"])
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, name):
+    from compare import diff
+
+    utc = getattr(queries, name)(spark, small_dir).collect()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = getattr(queries, name)(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert diff(shifted, utc) == []
