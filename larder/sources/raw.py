@@ -28,6 +28,9 @@ def read_parquet_source(spark: SparkSession, path: str, schema: T.StructType) ->
     return spreading(spark.read.schema(schema).parquet(path))
 
 
+SPREAD_FACTOR = 8
+
+
 def spreading(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has task slots.
 
@@ -38,10 +41,11 @@ def spreading(df: DataFrame) -> DataFrame:
     many splits, is left exactly as scanned (no extra shuffle).
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    splits = df.rdd.getNumPartitions()
+    if splits >= slots or schemas.LINE_NO not in df.columns:
         return df
-    key = [schemas.LINE_NO] if schemas.LINE_NO in df.columns else []
-    return df.repartition(slots, *key)
+    # At most eight partitions per split, so a big cluster does not shred a small source.
+    return df.repartition(min(slots, splits * SPREAD_FACTOR), schemas.LINE_NO)
 
 
 @dataclass(frozen=True)
