@@ -101,7 +101,14 @@ def customer_survey_load_from(spark: SparkSession, raw: DataFrame, **kw) -> Data
 
 
 def orders_load_from(spark: SparkSession, raw: DataFrame, **kw) -> DataFrame:
-    star = OrderStar(raw)
+    star = OrderStar(raw, persist=True)
+    try:
+        return _load_order_star(spark, star, **kw)
+    finally:
+        star.release()
+
+
+def _load_order_star(spark: SparkSession, star: OrderStar, **kw) -> DataFrame:
     load = StarLoad(spark, **kw)
     load.write("dim_restaurant", star.dim_restaurant())
     load.write("dim_customer_orders", star.dim_customer_orders())

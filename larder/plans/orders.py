@@ -8,6 +8,7 @@ and wide money types; ``conform`` narrows to the stored schema after the checks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +28,16 @@ REJECT_REASONS = [
 
 
 def parsed_orders(raw: DataFrame) -> DataFrame:
-    """Raw order rows with missing markers nulled, times parsed and money typed."""
+    """Raw order rows with missing markers nulled, times parsed and money typed.
+
+    Every order table derives from these rows, so a load can parse the source once.
+    """
     p = text.present
     money = [numbers.money(F.col(c)).alias(c) for c in schemas.MONEY_COLUMNS]
+    listing = [
+        text.strip(p(F.col(c))).alias(f"listed_{c}")
+        for c in ("restaurant_name", "subzone", "city")
+    ]
     return raw.select(
         L,
         p(F.col("order_id")).alias("order_id"),
@@ -45,12 +53,16 @@ def parsed_orders(raw: DataFrame) -> DataFrame:
         p(F.col("cancellation_reason")).alias("cancellation_reason"),
         p(F.col("order_ready_marked")).alias("order_ready_marked"),
         *money,
+        *listing,
     )
 
 
 def fact_orders_wide(raw: DataFrame) -> DataFrame:
     """Order fact rows with ``line_no`` kept and money still wide (decimal(38,2))."""
-    parsed = parsed_orders(raw)
+    return fact_from_parsed(parsed_orders(raw))
+
+
+def fact_from_parsed(parsed: DataFrame) -> DataFrame:
     kept = parsed.where(
         F.col("order_id").isNotNull()
         & F.col("restaurant_id").isNotNull()
@@ -86,17 +98,21 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def _restaurant_listing(raw: DataFrame) -> DataFrame:
-    return raw.select(
+def _restaurant_listing(parsed: DataFrame) -> DataFrame:
+    return parsed.select(
         L,
-        text.present(F.col("restaurant_id")).alias("restaurant_id"),
-        text.strip(text.present(F.col("restaurant_name"))).alias("restaurant_name"),
-        text.strip(text.present(F.col("subzone"))).alias("subzone"),
-        text.strip(text.present(F.col("city"))).alias("city"),
+        "restaurant_id",
+        F.col("listed_restaurant_name").alias("restaurant_name"),
+        F.col("listed_subzone").alias("subzone"),
+        F.col("listed_city").alias("city"),
     ).where(F.col("restaurant_id").isNotNull())
 
 
 def dim_restaurant_weighted(raw: DataFrame) -> DataFrame:
+    return restaurants_from_parsed(parsed_orders(raw))
+
+
+def restaurants_from_parsed(parsed: DataFrame) -> DataFrame:
     """One row per restaurant id plus ``_rows``, the raw rows listing it.
 
     The kept listing has the smallest stripped name (binary order, nulls last), then the
@@ -104,7 +120,7 @@ def dim_restaurant_weighted(raw: DataFrame) -> DataFrame:
     partially aggregated, so a restaurant with a third of all orders costs one row per
     task before the shuffle.
     """
-    listing = _restaurant_listing(raw)
+    listing = _restaurant_listing(parsed)
     rank = F.struct(
         F.col("restaurant_name").isNull(), F.col("restaurant_name"), F.col(L)
     )
@@ -126,7 +142,7 @@ def dim_restaurant(raw: DataFrame) -> DataFrame:
 
 def restaurant_name_conflicts(raw: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Restaurants listed under two or more distinct stripped names."""
-    listing = _restaurant_listing(raw).where(F.col("restaurant_name").isNotNull())
+    listing = _restaurant_listing(parsed_orders(raw)).where(F.col("restaurant_name").isNotNull())
     names = (
         listing.select("restaurant_id", "restaurant_name").distinct()
         .groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("names"))
@@ -140,18 +156,23 @@ def restaurant_name_conflicts(raw: DataFrame, dim: DataFrame | None = None) -> D
 
 def dim_customer_orders(raw: DataFrame) -> DataFrame:
     """Distinct ``ORD_`` customer keys over all raw rows with a customer id."""
-    key = text.prefixed("ORD_", text.present(F.col("customer_id"))).alias("customer_id")
-    return raw.select(key).where(F.col("customer_id").isNotNull()).distinct()
+    return customers_from_parsed(parsed_orders(raw))
+
+
+def customers_from_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
 
 
 def dim_time_numbered(raw: DataFrame) -> Numbered:
+    return times_from_parsed(parsed_orders(raw))
+
+
+def times_from_parsed(parsed: DataFrame) -> Numbered:
     """Distinct parsed placement times numbered by first appearance.
 
     Rows without a readable time share one member whose attributes are all null.
     """
-    placed = raw.select(
-        L, times.order_time(text.present(F.col("order_placed_at"))).alias("order_placed_at")
-    )
+    placed = parsed.select(L, "order_placed_at")
     numbered = number_by_first_appearance(placed, "order_placed_at", L, "time_key")
     ts = F.col("order_placed_at")
     frame = numbered.frame.select(
@@ -172,17 +193,26 @@ def dim_time(raw: DataFrame) -> DataFrame:
 
 
 class OrderStar:
-    """The four order tables built from one raw read, sharing materialised pieces."""
+    """The four order tables built from one read of the raw orders.
+
+    ``persist=True`` (used by the load) keeps the parsed rows in memory, spilling to
+    disk, so the source is scanned and parsed once for all four tables; lost blocks
+    are recomputed from the source.  Reports that need one table leave it off and let
+    Spark prune the scan to that table's columns.
+    """
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, persist: bool = False):
         self.raw = raw
+        self.parsed = parsed_orders(raw)
+        if persist:
+            self.parsed = self.parsed.persist(StorageLevel.MEMORY_AND_DISK)
         self._restaurants: DataFrame | None = None
         self._restaurant_rows: int | None = None
 
     def restaurants(self) -> DataFrame:
         """dim_restaurant with ``_rows``, checkpointed once and reused."""
         if self._restaurants is None:
-            self._restaurants = materialise(dim_restaurant_weighted(self.raw))
+            self._restaurants = materialise(restaurants_from_parsed(self.parsed))
             self._restaurant_rows = self._restaurants.count()
         return self._restaurants
 
@@ -191,13 +221,16 @@ class OrderStar:
         return self._restaurant_rows
 
     def fact_wide(self) -> DataFrame:
-        return fact_orders_wide(self.raw)
+        return fact_from_parsed(self.parsed)
 
     def dim_restaurant(self) -> DataFrame:
         return self.restaurants().select(*schemas.DIM_RESTAURANT.fieldNames())
 
     def dim_customer_orders(self) -> DataFrame:
-        return dim_customer_orders(self.raw)
+        return customers_from_parsed(self.parsed)
 
     def dim_time(self) -> DataFrame:
-        return dim_time(self.raw)
+        return times_from_parsed(self.parsed).frame
+
+    def release(self) -> None:
+        self.parsed.unpersist()
