@@ -58,7 +58,7 @@ def number_rows(
     counts = {r["pid"]: r["rows"] for r in stats}
     offsets = []
     running = 0
-    for p in range(laid_out.rdd.getNumPartitions()):
+    for p in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
     weight = sum((r["weight"] or 0) for r in stats) if weight_col else None

@@ -54,13 +54,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     The cluster's ``spark.checkpoint.dir`` (a shared file system) wins.  When it is
     unset, checkpoints go under the warehouse location, which is shared storage too.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server's spark.checkpoint.dir applies
+        return configured or ""
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
     target = configured or f"{warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target

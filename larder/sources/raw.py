@@ -40,8 +40,11 @@ def spreading(df: DataFrame) -> DataFrame:
     sort, unlike a round-robin deal); a large source, which already has at least that
     many splits, is left exactly as scanned (no extra shuffle).
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD layer (Spark Connect) scan as they are
+        return df
     if splits >= slots or schemas.LINE_NO not in df.columns:
         return df
     # At most eight partitions per split, so a big cluster does not shred a small source.
