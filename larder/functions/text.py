@@ -21,14 +21,17 @@ WHITE_SPACE = (
 _SPACE_RUN = r"(?U)\s+"
 
 
+_MISSING_TEXT = ["", *NULL_TOKENS]
+
+
 def is_missing(c: Column) -> Column:
     """True for null, the empty string or one of the null tokens (never null itself)."""
-    return c.isNull() | (c == F.lit("")) | c.isin(NULL_TOKENS)
+    return F.coalesce(c.isin(_MISSING_TEXT), F.lit(True))
 
 
 def present(c: Column) -> Column:
-    """The raw value, or null when it is missing."""
-    return F.when(~is_missing(c), c)
+    """The raw value, or null when it is missing (a null value fails the test too)."""
+    return F.when(~c.isin(_MISSING_TEXT), c)
 
 
 def strip(c: Column) -> Column:
