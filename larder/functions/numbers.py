@@ -21,9 +21,14 @@ WIDE = T.DecimalType(38, 10)
 
 
 def number(c: Column) -> Column:
-    """The value as decimal(38,10), or null when it is missing or not a number."""
+    """The value as decimal(38,10), or null when it is missing or not a number.
+
+    A zero written with a large exponent (``0E40``) does not fit the decimal cast, so
+    zeros are recognised through their double value.
+    """
     s = strip(present(c))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(WIDE))
+    zero = F.when(s.try_cast("double") == F.lit(0.0), F.lit(0).cast(WIDE))
+    return F.when(s.rlike(NUMBER_PATTERN), F.coalesce(s.try_cast(WIDE), zero))
 
 
 def round_half_away(x: Column, scale: int) -> Column:
