@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larder import schemas
 from larder.functions import text, times
 from larder.operators.keys import number_rows
+from larder.operators.lookup import lookup, materialise
 from larder.plans import clickstream
 
 BATCH_DIR = "batch-"
@@ -114,7 +115,9 @@ def load_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batc
     )
     known = users_seen.count()
     keyed = batch.withColumn("user_id", text.present(F.col("user_id")))
-    firsts = keyed.groupBy("user_id").agg(F.min(schemas.LINE_NO).alias("_first"))
+    firsts = keyed.groupBy("user_id").agg(
+        F.min(schemas.LINE_NO).alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
     fresh = firsts.join(
         users_seen.select(F.col("user_id").alias("_seen")),
         firsts["user_id"].eqNullSafe(F.col("_seen")),
@@ -126,12 +129,21 @@ def load_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batc
     )
     new_users.write.mode("overwrite").parquet(f"{tables.dim_user}/{BATCH_DIR}{batch_id}")
 
+    # Keys of this batch's users, weighted by their rows in the batch, so the event
+    # lookup can broadcast them or split off users with a large share of the batch.
     all_users = _read_batches(spark, tables.dim_user, schemas.DIM_USER, before=batch_id + 1)
-    dim = all_users.select(F.col("user_id").alias("_uid"), "user_sk")
-    events = clickstream.typed_events(batch)
-    fact = events.join(dim, events["user_id"].eqNullSafe(dim["_uid"]), "left").select(
-        *schemas.FACT_APP_EVENTS.fieldNames()
+    keys = materialise(
+        firsts.join(
+            all_users.select(F.col("user_id").alias("_seen"), "user_sk"),
+            firsts["user_id"].eqNullSafe(F.col("_seen")),
+            "inner",
+        ).select(F.col("user_id").alias("_uid"), "user_sk", "_rows")
     )
+    events = clickstream.typed_events(batch)
+    fact = lookup(
+        events, keys, [("user_id", "_uid")], ["user_sk"], how="left", weight_col="_rows",
+        rows=keys.count(), null_safe=True,
+    ).select(*schemas.FACT_APP_EVENTS.fieldNames())
     fact.write.mode("overwrite").parquet(f"{tables.fact_app_events}/{BATCH_DIR}{batch_id}")
 
 
