@@ -41,3 +41,21 @@ def test_hot_key_split_equals_plain_join(spark):
         got = lookup(fact, dim, [("key", "_k")], ["sk"], how="left", weight_col="_rows",
                      rows=dim.count(), null_safe=True, max_broadcast=limit, hot_fanout=fanout)
         assert sorted((r.id, r.sk) for r in got.collect()) == expected
+
+
+def test_split_plan_broadcasts_hot_keys_and_shuffles_the_rest(spark):
+    keys = ["hot"] * 300 + [f"k{i % 150}" for i in range(600)]
+    fact = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, key string")
+    dim = fact.groupBy("key").agg(F.count(F.lit(1)).alias("_rows")).select(
+        F.col("key").alias("_k"), F.concat(F.lit("sk_"), "key").alias("sk"), "_rows"
+    ).checkpoint(eager=True)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = lookup(fact, dim, [("key", "_k")], ["sk"], how="left", weight_col="_rows",
+                     rows=dim.count(), max_broadcast=0, hot_fanout=4)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert got.count() == len(keys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan and "Union" in plan
