@@ -179,12 +179,22 @@ def refresh_stars(
     from larder.plans.views import register_mart_views
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    steps = [
+    results = run_loads([
         ("survey", lambda: customer_survey_load_from(spark, survey_raw, database=database)),
         ("orders", lambda: orders_load_from(spark, orders_raw, database=database)),
         ("clickstream", lambda: clickstream_load_from(spark, clickstream_raw, database=database)),
         ("reviews", lambda: reviews_load_from(spark, reviews_raw, lexicon, database=database)),
-    ]
+    ])
+    register_mart_views(spark, database)
+    return reduce(lambda a, b: a.unionByName(b), results)
+
+
+def run_loads(steps: list[tuple[str, callable]]) -> list[DataFrame]:
+    """Run independent star loads side by side and return their counts in step order.
+
+    A failing load does not stop the others; once all have run, any failure is raised
+    with every failed source named.
+    """
     results, failures = {}, []
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = {name: pool.submit(step) for name, step in steps}
@@ -195,8 +205,7 @@ def refresh_stars(
                 failures.append(f"{name}: {exc}")
     if failures:
         raise RuntimeError("warehouse refresh failed for " + " | ".join(failures))
-    register_mart_views(spark, database)
-    return reduce(lambda a, b: a.unionByName(b), [results[name] for name, _ in steps])
+    return [results[name] for name, _ in steps]
 
 
 def warehouse_refresh_from(

@@ -2,7 +2,7 @@
 
 Over stored warehouse tables, ``register_mart_views`` creates persistent views whose
 SQL matches the DataFrame marts (the tests check that they agree).  ``mart_row_counts``
-audits the row count of each of the eight views.
+loads the tables the views read, registers the views and audits their row counts.
 """
 
 from __future__ import annotations
@@ -129,34 +129,33 @@ def order_mart_counts(base: DataFrame) -> DataFrame:
     return counts.groupBy("view").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
-def count_views(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    parts = [
-        frames[name].agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("view"), "rows"
-        )
-        for name in VIEWS
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def mart_row_counts(spark: SparkSession, source_dir: str, database: str = "dw") -> DataFrame:
+    """Row count of each of the eight reporting views, over freshly loaded tables.
 
-
-def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count of each of the eight marts, built from the raw sources.
-
-    The six order marts are counted in one pass over the order base; the event and
-    review marts are counted from their own facts.
+    The views read stored tables, so the order, clickstream and review stars are first
+    loaded from the sources (validated, side by side), the views are registered under
+    ``dw_mart``, and the counts are taken through the views - the six order views in one
+    grouping-sets pass over ``v_orders_base``.
     """
+    from larder.plans import loads
+
     src = SourceFolder(spark, source_dir)
-    base = marts.orders_base_from(OrderStar(src.orders()))
-    events = clickstream.typed_events(src.clickstream())
-    fact_reviews = reviews.fact_reviews(src.reviews(), src.lexicon())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    loads.run_loads([
+        ("orders", lambda: loads.orders_load_from(spark, src.orders(), database=database)),
+        ("clickstream", lambda: loads.clickstream_load_from(spark, src.clickstream(), database=database)),
+        ("reviews", lambda: loads.reviews_load_from(spark, src.reviews(), src.lexicon(), database=database)),
+    ])
+    register_mart_views(spark, database)
+
+    def view(name: str) -> DataFrame:
+        return spark.table(f"{MART_SCHEMA}.{name}")
+
     others = reduce(
         lambda a, b: a.unionByName(b),
         [
-            df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
-            for name, df in (
-                ("v_event_funnel", marts.event_funnel(events)),
-                ("v_reviews_summary", marts.reviews_summary(fact_reviews)),
-            )
+            view(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
+            for name in ("v_event_funnel", "v_reviews_summary")
         ],
     )
-    return order_mart_counts(base).unionByName(others)
+    return order_mart_counts(view("v_orders_base")).unionByName(others)
