@@ -183,3 +183,18 @@ def jdbc_count(spark: SparkSession, url: str, table: str, properties: dict[str,
     return spark.read.jdbc(
         url, f"(SELECT COUNT(*) AS n FROM {table}) counted", properties=properties or {}
     )
+
+
+QUARANTINE_DB = "dw_quarantine"
+
+
+def quarantine(spark: SparkSession, name: str, rejected: DataFrame, database: str = QUARANTINE_DB) -> DataFrame:
+    """Store rejected source rows as table ``<database>.<name>`` and return the stored rows.
+
+    The rows are written to a new version and the table is switched to it, so readers
+    see either the previous quarantine or the complete new one.
+    """
+    versions = VersionedWrite(spark, database)
+    versions.write(name, rejected)
+    versions.publish([name])
+    return spark.table(f"{database}.{name}")

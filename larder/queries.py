@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.operators import quality
+from larder.operators.sinks import quarantine
 from larder.plans import (
     app_reports, audits, clickstream, dashboards, marts, order_reports, orders,
     review_reports, reviews, survey, survey_reports,
@@ -369,15 +370,21 @@ def column_limit_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders.rejected_orders(_src(spark, source_dir).orders())
+    """Order rows the fact drops, stored in the quarantine table ``rejected_orders``."""
+    rows = orders.rejected_orders(_src(spark, source_dir).orders())
+    return quarantine(spark, "rejected_orders", rows)
 
 
 def rejected_survey_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rejected_survey_rows(_src(spark, source_dir).survey())
+    """Survey sheets the customer dimension drops, stored in quarantine."""
+    rows = survey.rejected_survey_rows(_src(spark, source_dir).survey())
+    return quarantine(spark, "rejected_survey_rows", rows)
 
 
 def rejected_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reviews.rejected_reviews(_src(spark, source_dir).reviews())
+    """Review rows the review fact drops, stored in quarantine."""
+    rows = reviews.rejected_reviews(_src(spark, source_dir).reviews())
+    return quarantine(spark, "rejected_reviews", rows)
 
 
 def restaurant_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

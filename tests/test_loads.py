@@ -102,3 +102,12 @@ def test_refresh_from_original_csv_exports(spark, small_dir, tmp_path):
     ).collect()}
     expected = {r.table_name: r.rows for r in loads.warehouse_refresh(spark, small_dir).collect()}
     assert counts == expected
+
+
+def test_rejected_rows_are_kept_in_quarantine(spark, small_dir):
+    from larder import queries
+
+    first = sorted(tuple(r) for r in queries.rejected_orders(spark, small_dir).collect())
+    again = sorted(tuple(r) for r in queries.rejected_orders(spark, small_dir).collect())
+    stored = sorted(tuple(r) for r in spark.table("dw_quarantine.rejected_orders").collect())
+    assert first == again == stored
