@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import run_token, warehouse_dir
-from larder.sources.csv import write_csv
+from larder.sources.csv import CSV_TABLE_OPTIONS, write_csv
 
 WAREHOUSE_DB = "dw"
 STAGING_CONF = "larder.staging.dir"
@@ -148,10 +148,29 @@ def stored_counts(spark: SparkSession, tables: list[str], database: str = WAREHO
     return out
 
 
+STAGING_DB = "dw_staging"
+
+
 def export_staging(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> str:
-    """Replace the staging CSV export ``<root>/<name>`` with ``df``."""
-    path = f"{root or staging_root(spark)}/{name}"
+    """Write ``df`` as a new staging CSV export and make it the current one.
+
+    Each export goes to a fresh folder ``<root>/<name>/v-<run>``; the catalog table
+    ``dw_staging.<name>`` is then pointed at it, which replaces the earlier export for
+    every reader without deleting it.  Returns the new folder.
+    """
+    path = f"{root or staging_root(spark)}/{name}/v-{run_token()}"
     write_csv(df, path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_DB}")
+    qualified = f"{STAGING_DB}.{name}"
+    if spark.catalog.tableExists(qualified):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        columns = ", ".join(f"`{c}` string" for c in df.columns)
+        options = ", ".join(f"'{k}' '{v}'" for k, v in CSV_TABLE_OPTIONS.items())
+        spark.sql(
+            f"CREATE TABLE {qualified} ({columns}) USING csv OPTIONS ({options}) LOCATION '{path}'"
+        )
     return path
 
 

@@ -294,10 +294,9 @@ def staging_exports(spark: SparkSession, source_dir: str, root: str | None = Non
         "fact_reviews": review_star.fact(),
     }
     target = root or staging_root(spark)
-    for name, df in frames.items():
-        export_staging(spark, name, df, target)
+    written = {name: export_staging(spark, name, df, target) for name, df in frames.items()}
     parts = [
-        read_csv_export(spark, f"{target}/{name}", df.columns)
+        read_csv_export(spark, written[name], df.columns)
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), "rows")
         for name, df in frames.items()

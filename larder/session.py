@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,8 +70,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_token() -> str:
-    """A fresh identifier for folders a single run creates."""
-    return uuid.uuid4().hex[:12]
+    """A fresh identifier for folders a single run creates; later runs sort later."""
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
 def int_conf(spark: SparkSession, key: str, default: int) -> int:

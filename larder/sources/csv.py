@@ -155,9 +155,13 @@ def read_csv_source(
     return numbered.frame.select(LINE_NO, *headers.values())
 
 
+# Options of catalog tables over exports (read as text; quoted empty fields read as null).
+CSV_TABLE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a staging export folder with ``df`` as CSV with a header row."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as CSV with a header row to a new folder ``path``."""
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 # Stand-in for a quoted empty field while reading; the reader would otherwise treat it

@@ -5,13 +5,14 @@ their progress in a checkpoint, so a stop and restart neither loses nor repeats
 
 * ``start_event_counts`` keeps daily event-name counts.  The aggregation has no
   watermark: a row dated before days already seen still counts, however late.  Its state
-  holds one entry per (event name, day), a table bounded by the calendar.
+  holds one entry per (event name, day), a table bounded by the calendar; changed
+  counts are appended to a changelog read back as the latest count per key.
 * ``start_clickstream_load`` appends each micro-batch's events to the event fact and
   adds newly seen users to the user dimension.  Batches arrive in ``line_no`` order, so
   a new user's number - the users stored so far plus its first-appearance rank within
   the batch - matches numbering by first appearance over the whole stream.  Each batch
-  writes to folders named after its batch id with overwrite, so a batch replayed after
-  a failure replaces its own output instead of duplicating it.
+  writes to folders named after its batch id; a batch whose output is complete is
+  skipped when replayed, so nothing is added twice and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from larder.functions import text, times
 from larder.operators.keys import number_rows
 from larder.operators.lookup import lookup, materialise
 from larder.plans import clickstream
+from larder.session import run_token
 
 BATCH_DIR = "batch-"
 
@@ -55,22 +57,35 @@ def start_event_counts(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the daily event-count job; the result table is replaced every batch.
+    """Start the daily event-count job, appending each batch's changed counts.
 
-    The counts are emitted in complete mode - one row per (name, day) - and written with
-    overwrite, so the stored result always equals the counts of all rows seen so far.
+    The aggregation runs in update mode: a batch emits the new running count of every
+    (name, day) it touched, tagged with its batch id, and appends them to
+    ``result_path``.  Nothing is ever removed; ``current_event_counts`` reads the
+    latest count per key.  A batch replayed after a failure appends the same values
+    again, which the reader resolves to the same counts.
     """
     counts = event_count_updates(read_clickstream_stream(spark, source, files_per_batch))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
+            "append"
+        ).parquet(result_path)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(append_changes)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def current_event_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The result table: the latest count of each (event_name, event_date)."""
+    changes = spark.read.parquet(result_path)
+    return changes.groupBy("event_name", "event_date").agg(
+        F.max_by("events", "batch_id").alias("events")
+    )
+
+
 @dataclass(frozen=True)
 class StreamTables:
     """Folders of the streamed user dimension and event fact."""
@@ -86,56 +101,83 @@ class StreamTables:
         return f"{self.root}/fact_app_events"
 
 
-def _batch_of_file() -> F.Column:
-    return F.regexp_extract(F.col("_metadata.file_path"), BATCH_DIR + r"(\d+)", 1).cast("bigint")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _folder_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
-def _read_batches(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of every batch folder under ``folder`` (those below ``before`` if given)."""
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", "*.parquet"
-    ).parquet(folder)
-    if before is not None:
-        df = df.where(_batch_of_file() < F.lit(before))
-    return df.select(*schema.fieldNames())
+def complete_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Batch folders under ``folder`` whose write finished (``_SUCCESS``), by batch id."""
+    if not _folder_exists(spark, folder):
+        return {}
+    p, fs = _fs(spark, folder)
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(BATCH_DIR)):
+            continue
+        path = status.getPath().toString()
+        done, done_fs = _fs(spark, f"{path}/_SUCCESS")
+        if done_fs.exists(done):
+            found.setdefault(int(name[len(BATCH_DIR):].split("-")[0]), path)
+    return found
 
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _read_batches(spark: SparkSession, folder: str, schema, before: int) -> DataFrame:
+    """Rows of the completed batches below ``before``."""
+    paths = [p for b, p in complete_batches(spark, folder).items() if b < before]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+
+def _fresh_folder(spark: SparkSession, folder: str, batch_id: int) -> str:
+    """Where a batch writes: its own folder, or a new one beside an unfinished attempt."""
+    path = f"{folder}/{BATCH_DIR}{batch_id}"
+    return path if not _folder_exists(spark, path) else f"{path}-{run_token()}"
 
 
 def load_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch: new users first, then the batch's events."""
-    users_seen = (
-        _read_batches(spark, tables.dim_user, schemas.DIM_USER, before=batch_id)
-        if _folder_exists(spark, tables.dim_user)
-        else spark.createDataFrame([], schemas.DIM_USER)
-    )
-    known = users_seen.count()
-    keyed = batch.withColumn("user_id", text.present(F.col("user_id")))
-    firsts = keyed.groupBy("user_id").agg(
-        F.min(schemas.LINE_NO).alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
-    fresh = firsts.join(
-        users_seen.select(F.col("user_id").alias("_seen")),
-        firsts["user_id"].eqNullSafe(F.col("_seen")),
-        "left_anti",
-    )
-    numbered = number_rows(fresh, "_first", "_n", start=known + 1).frame
-    new_users = numbered.select(
-        F.concat(F.lit("CLK_U"), F.col("_n").cast("string")).alias("user_sk"), "user_id"
-    )
-    new_users.write.mode("overwrite").parquet(f"{tables.dim_user}/{BATCH_DIR}{batch_id}")
+    """Add one micro-batch: new users first, then the batch's events.
+
+    A batch whose events were already written completely is skipped, so a replay after
+    a failure adds nothing twice; an unfinished earlier attempt is left aside and the
+    batch is written again to a fresh folder.  Nothing is deleted.
+    """
+    if batch_id in complete_batches(spark, tables.fact_app_events):
+        return
+    users_done = complete_batches(spark, tables.dim_user)
+    if batch_id not in users_done:
+        users_seen = _read_batches(spark, tables.dim_user, schemas.DIM_USER, before=batch_id)
+        known = users_seen.count()
+        keyed = batch.withColumn("user_id", text.present(F.col("user_id")))
+        firsts = keyed.groupBy("user_id").agg(F.min(schemas.LINE_NO).alias("_first"))
+        fresh = firsts.join(
+            users_seen.select(F.col("user_id").alias("_seen")),
+            firsts["user_id"].eqNullSafe(F.col("_seen")),
+            "left_anti",
+        )
+        numbered = number_rows(fresh, "_first", "_n", start=known + 1).frame
+        numbered.select(
+            F.concat(F.lit("CLK_U"), F.col("_n").cast("string")).alias("user_sk"), "user_id"
+        ).write.mode("errorifexists").parquet(_fresh_folder(spark, tables.dim_user, batch_id))
 
     # Keys of this batch's users, weighted by their rows in the batch, so the event
     # lookup can broadcast them or split off users with a large share of the batch.
     all_users = _read_batches(spark, tables.dim_user, schemas.DIM_USER, before=batch_id + 1)
+    weights = batch.groupBy(text.present(F.col("user_id")).alias("user_id")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
     keys = materialise(
-        firsts.join(
+        weights.join(
             all_users.select(F.col("user_id").alias("_seen"), "user_sk"),
-            firsts["user_id"].eqNullSafe(F.col("_seen")),
+            weights["user_id"].eqNullSafe(F.col("_seen")),
             "inner",
         ).select(F.col("user_id").alias("_uid"), "user_sk", "_rows")
     )
@@ -144,7 +186,7 @@ def load_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batc
         events, keys, [("user_id", "_uid")], ["user_sk"], how="left", weight_col="_rows",
         rows=keys.count(), null_safe=True,
     ).select(*schemas.FACT_APP_EVENTS.fieldNames())
-    fact.write.mode("overwrite").parquet(f"{tables.fact_app_events}/{BATCH_DIR}{batch_id}")
+    fact.write.mode("errorifexists").parquet(_fresh_folder(spark, tables.fact_app_events, batch_id))
 
 
 def start_clickstream_load(

@@ -27,7 +27,7 @@ def test_event_counts_survive_a_restart(spark, small_dir, tmp_path):
     # More rows arrive after the stop, including rows dated before days already seen.
     write_slices(spark, raw.where("line_no >= 2000"), landing, 2, first=2)
     events.run_to_end(events.start_event_counts(spark, landing, result, checkpoint, files_per_batch=1))
-    got = spark.read.parquet(result)
+    got = events.current_event_counts(spark, result)
     want = marts.event_funnel(clickstream.typed_events(raw))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -39,9 +39,13 @@ def test_stream_load_matches_batch_build_and_replays_safely(spark, small_dir, tm
     tables = events.StreamTables(str(tmp_path / "tables"))
     checkpoint = str(tmp_path / "ck")
     events.run_to_end(events.start_clickstream_load(spark, landing, tables, checkpoint, files_per_batch=1))
-    # Replaying a batch (as after a crash before its commit) rewrites the same rows.
+    # Replaying a batch (as after a crash before the stream's own commit) adds nothing.
     batch = spark.read.schema(schemas.CLICKSTREAM_RAW).parquet(f"{landing}/slice=01")
     events.load_batch(spark, tables, batch, 1)
+    # An unfinished attempt of the next batch (no _SUCCESS) is ignored and redone beside it.
+    (tmp_path / "tables" / "fact_app_events" / "batch-9").mkdir(parents=True)
+    (tmp_path / "tables" / "fact_app_events" / "batch-9" / "part-0.parquet.crc").write_text("")
+    assert 9 not in events.complete_batches(spark, tables.fact_app_events)
     events.register_stream_tables(spark, tables)
     users = clickstream.build_users(raw)
     for stored, built in (
