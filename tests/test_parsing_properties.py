@@ -36,10 +36,14 @@ def py_number(v):
         d = Decimal(s)
     except InvalidOperation:
         return None
+    # decimal(38,10) keeps 28 digits before the point.
+    if d.is_zero():
+        return Decimal(0)
+    if d.adjusted() >= 28:
+        return None
     with localcontext() as ctx:
         ctx.prec = 400
         wide = d.quantize(Decimal("1E-10"), rounding=ROUND_HALF_UP)
-    # decimal(38,10) keeps 28 digits before the point.
     return None if abs(wide) >= Decimal(10) ** 28 else wide
 
 
