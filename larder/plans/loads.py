@@ -25,9 +25,6 @@ from larder.plans import clickstream, reviews, survey
 from larder.plans.orders import OrderStar
 from larder.sources.raw import SourceFolder
 
-COUNT_COLUMNS = "table_name string, rows bigint"
-
-
 def _limit_metrics(table: str) -> dict[str, F.Column]:
     """Column-limit violation counters for ``table``, evaluated on wide values."""
     metrics = {}
