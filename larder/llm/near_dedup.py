@@ -8,16 +8,15 @@ band of coordinates are candidates, and their full sets decide.
 Large groups are never compared pair by pair:
 
 * Documents with equal sets form one class, and only its smallest id is compared further.
-* In each bucket of a band, a hub is compared with all others.  Whatever links to the hub is
-  then in its group, and pairs inside a group need no comparison.
-* Where a bucket still spans several groups, each of them sends new hubs, which are compared
-  with the members of the other groups, until no untested pair between groups is left.
+* All buckets with the same most central member, their hub, form one neighbourhood.  Similar texts share
+  a bucket and so its hub, and a text has few hubs although it has many buckets.
+* A neighbourhood is cut into blocks of bounded size.  Each pair of blocks is one small task, which
+  compares full sets and returns just enough links to connect what is similar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +27,15 @@ from larder.llm.words import WHITE_SPACE, Words, alphabet, hash_words, mix, slic
 
 _LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 
-# 20 bands of 4 coordinates miss a pair of similarity 0.8 once in 38,000, and one of 0.85
-# once in two million.
-BANDS = 20
-ROWS = 4
+# 32 bands of 6 coordinates miss a pair of similarity 0.8 once in 16,000, and one of 0.85 once in
+# four million.
+BANDS = 32
+ROWS = 6
+
+# Texts of a neighbourhood that are compared together with as many others.
+BLOCK = 250
+
+_SIGNED = "id long, n long, digest_a long, digest_b long, bands array<long>"
 
 
 def _permuted(x: np.ndarray) -> np.ndarray:
@@ -101,18 +105,46 @@ def _sets(size: int):
     return rows
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share."""
+    doc = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(shingles := np.concatenate(sets), kind="stable")
+    shingles, doc = shingles[order], doc[order]
+    new = np.append(True, shingles[1:] != shingles[:-1])
+    column = np.cumsum(new) - 1
+    several = np.bincount(column) > 1
+    column, doc = (np.cumsum(several) - 1)[column][several[column]], doc[several[column]]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(several.sum()), 4096):
+        lo, hi = np.searchsorted(column, [start, start + 4096])
+        part = np.zeros((len(sets), 4096), dtype=np.float32)
+        part[doc[lo:hi], column[lo:hi] - start] = 1
+        common += part @ part.T
+    return common
+
+
 def _linked(percent: int):
-    """Keep the pairs whose sets are similar enough."""
+    """Links from each text of two blocks to the smallest id that similar texts lead to."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                similar.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            a, b = [], []
+            for members in batch.column("members"):
+                ids = members.values.field("id").to_numpy()
+                order = np.argsort(ids)
+                ids, stored = ids[order], members.values.field("shingles").take(pa.array(order))
+                sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in stored]
+                size = np.array([len(x) for x in sets])
+                common = _common(sets)
+                linked = 100 * common >= percent * (size[:, None] + size - common)
+                np.fill_diagonal(linked, True)
+                lowest, before = np.arange(len(ids)), None
+                while not np.array_equal(lowest, before):
+                    before, lowest = lowest, np.where(linked, lowest[None, :], len(ids)).min(axis=1)
+                moved = np.flatnonzero(lowest < np.arange(len(ids)))
+                a.append(ids[lowest[moved]])
+                b.append(ids[moved])
+            whole = lambda parts: pa.array(np.concatenate(parts) if parts else [], pa.int64())
+            yield pa.RecordBatch.from_arrays([whole(a), whole(b)], ["a", "b"])
     return rows
 
 
@@ -137,37 +169,24 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _hubs(members: DataFrame, per_bucket: int) -> DataFrame:
-    """Up to ``per_bucket`` members of each bucket, from as many groups as possible."""
-    share = F.pmod(F.xxhash64("component"), F.lit(per_bucket))
-    return members.groupBy("bucket", share.alias("share")).agg(F.min(F.struct("id", "component")).alias("hub")).select("bucket", "hub.*")
-
-
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between class representatives that join all groups of similar documents."""
-    spark = docs.sparkSession
+    """Links between class representatives that connect all similar ones."""
     rows = classes.select("id", F.explode("bands").alias("bucket"))
-    several = rows.groupBy("bucket").agg(F.count("*").alias("c")).where("c > 1").select("bucket")
-    buckets = keep(rows.join(several, "bucket"))
-    sets = keep(docs.join(buckets.select("id").distinct(), "id").select("id", "text").mapInArrow(_sets(size), "id long, shingles binary"))
-    found = [spark.createDataFrame([], "a long, b long")]
-    members, per_bucket = buckets.withColumn("component", F.col("id")), 1
-    while True:
-        hubs = keep(_hubs(members, per_bucket))
-        pairs = (members.join(hubs.select("bucket", F.col("id").alias("hub"), F.col("component").alias("other")), "bucket")
-                 .where("component <> other")
-                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-        half = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        full = half.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        found.append(keep(full.select("a", "b", "set_a", "set_b").mapInArrow(_linked(percent), "a long, b long")))
-        groups = components(reduce(DataFrame.union, found))
-        left = members.drop("component").join(hubs.select("bucket", "id"), ["bucket", "id"], "left_anti")
-        left = left.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        spread = left.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        members = keep(left.join(spread.select("bucket"), "bucket"))
-        if members.isEmpty():
-            return groups
-        per_bucket *= 8
+    several = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = keep(rows.join(several, "bucket"))
+    # A text at the centre of a group shares the most and largest buckets.
+    weights = shared.groupBy("id").agg(F.sum("size").alias("weight"))
+    hubs = shared.join(weights, "id").groupBy("bucket").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
+    around = keep(shared.join(hubs, "bucket").select("hub", "id").distinct())
+    blocks = around.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # A text goes to every pair of blocks that its own is in; most neighbourhoods have one block.
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = (around.join(blocks, "hub").withColumn("block", block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("hub", "id", F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper")))
+    sets = docs.join(shared.select("id").distinct(), "id").select("id", "text").mapInArrow(_sets(size), "id long, shingles binary")
+    together = placed.join(sets, "id").groupBy("hub", "lower", "upper").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
+    return keep(together.select("members").mapInArrow(_linked(percent), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -180,10 +199,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows with a null id have no component and are not kept.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = keep(source.mapInArrow(_signed(shingle_words), "id long, n long, digest_a long, digest_b long, bands array<long>"))
+    signed = keep(source.mapInArrow(_signed(shingle_words), _SIGNED))
     same = ["n", "digest_a", "digest_b"]
     classes = keep(signed.where("n > 0 and id is not null").groupBy(*same).agg(F.min(F.struct("id", "bands")).alias("r")).select(*same, "r.*"))
-    groups = _links(source, classes, shingle_words, percent)
+    groups = components(_links(source, classes, shingle_words, percent))
     whole = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (signed.select("id", *same).join(whole, same, "left")

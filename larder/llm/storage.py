@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from larder.session import ensure_checkpoint_dir
+from larder.session import ensure_checkpoint_dir, run_token
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -15,3 +15,13 @@ def keep(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Like ``keep``, as a compressed table in a new folder: smaller, for results with many rows.
+
+    The folder stays until the shared checkpoint folder is cleaned.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{run_token()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

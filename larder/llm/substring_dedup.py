@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from larder.llm.storage import keep
+from larder.llm.storage import keep_table
 from larder.llm.words import WHITE_SPACE, Words, alphabet, hash_words, slices
 
 _LETTERS = alphabet(WHITE_SPACE, fold_case=False)
@@ -152,17 +152,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.select(others.alias("others"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = source.select("id", "text").where("id is not null")
     id_text = "anchor long, content long, id long, start int, windows int"
-    seeds = keep(known.mapInArrow(_seed_rows(window, anchor_words), id_text))
+    seeds = keep_table(known.mapInArrow(_seed_rows(window, anchor_words), id_text), "seeds")
     shared = seeds.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    kinds = keep(_after_first(seeds.join(shared, "anchor"), "anchor", "content"))
+    kinds = keep_table(_after_first(seeds.join(shared, "anchor"), "anchor", "content"), "seed-kinds")
     # An anchor needs a closer look where the first copies of its kinds lie in several documents.
     mixed = (kinds.groupBy("anchor").agg(F.min("first").alias("a"), F.max("first").alias("b"))
              .where("a < b").select("anchor"))
     whole = kinds.where("first < id").select("id", "start", "windows")
     to_open = (kinds.where("first = id").join(mixed, "anchor")
                .groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("seeds")))
-    opened = keep(known.join(to_open, "id").select("id", "text", "seeds")
-                  .mapInArrow(_open_windows(window), "content long, id long, start int"))
+    opened = keep_table(known.join(to_open, "id").select("id", "text", "seeds")
+                        .mapInArrow(_open_windows(window), "content long, id long, start int"), "opened-seeds")
     partly = (_after_first(opened, "content").where("first < id")
               .select("id", "start", F.lit(1).alias("windows")))
     spans = whole.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
