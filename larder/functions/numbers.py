@@ -19,16 +19,25 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Wide enough for any realistic amount with ten fractional digits.
 WIDE = T.DecimalType(38, 10)
 
+# Stands for every number too large for the type, so that limit checks still see it.
+HUGE = "1" + "0" * 27
+
 
 def number(c: Column) -> Column:
     """The value as decimal(38,10), or null when it is missing or not a number.
 
-    A zero written with a large exponent (``0E40``) does not fit the decimal cast, so
-    zeros are recognised through their double value.
+    Decimals after the tenth are cut, not rounded, so a later rounding to fewer places or
+    truncation sees the value as written.  (Numbers with an exponent are first read with
+    twenty decimals.)  What is too large for the type becomes ``HUGE`` with its sign.
     """
     s = strip(present(c))
-    zero = F.when(s.try_cast("double") == F.lit(0.0), F.lit(0).cast(WIDE))
-    return F.when(s.rlike(NUMBER_PATTERN), F.coalesce(s.try_cast(WIDE), zero))
+    cut = F.regexp_replace(s, r"^([+-]?\d*\.\d{10})\d+$", "$1").try_cast(WIDE)
+    fine = s.try_cast(T.DecimalType(38, 20))
+    small = (fine - fine % F.lit("0.0000000001").cast(T.DecimalType(20, 20))).try_cast(WIDE)
+    approximate = s.try_cast("double")
+    large = F.when(F.abs(approximate) > 1, F.signum(approximate).cast("int") * F.lit(HUGE).cast(T.DecimalType(28, 0))).otherwise(F.lit(0))
+    exact = F.when(F.lower(s).contains("e"), F.coalesce(small, cut)).otherwise(cut)
+    return F.when(s.rlike(NUMBER_PATTERN), F.coalesce(exact, large.cast(WIDE)))
 
 
 def round_half_away(x: Column, scale: int) -> Column:

@@ -18,7 +18,7 @@ ORDER_TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}) ([AaPp][Mm]), ([A-Za-z]+) (\d{1,2})
 EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})Z?$"
 
 # A yyyy-mm-dd date, alone or followed by a space or "T" and a time.
-EVENT_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})([ T].+)?$"
+EVENT_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 
 
 
@@ -86,7 +86,7 @@ def month_start(d: Column) -> Column:
 
 def utc_date_of_seconds(seconds: Column) -> Column:
     """Calendar date (UTC) of a count of seconds since 1970-01-01."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))
 
 
 def hour_start(ts: Column) -> Column:

@@ -9,6 +9,7 @@ versions and raises, leaving the stored tables untouched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -159,38 +160,39 @@ def reviews_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_stars(
     spark: SparkSession,
-    survey_raw: DataFrame,
-    orders_raw: DataFrame,
-    clickstream_raw: DataFrame,
-    reviews_raw: DataFrame,
-    lexicon: DataFrame,
+    survey_raw: Callable[[], DataFrame],
+    orders_raw: Callable[[], DataFrame],
+    clickstream_raw: Callable[[], DataFrame],
+    reviews_raw: Callable[[], DataFrame],
+    lexicon: Callable[[], DataFrame],
     database: str = WAREHOUSE_DB,
 ) -> DataFrame:
     """Rebuild all nine tables from four independent sources, then register the marts.
 
     The four stars share nothing, so their jobs run side by side; each load validates
-    before it publishes.  A failing source does not stop the others: after trying all
-    four the refresh raises naming every failure, and a failed source's tables keep
-    their previous content.
+    before it publishes.  Each source is opened by its own load, so one that is absent or
+    fails its checks does not stop the others: its tables keep their previous content, the
+    marts over existing tables are registered, and the refresh then raises naming every failure.
     """
     from larder.plans.views import register_mart_views
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    results = run_loads([
-        ("survey", lambda: customer_survey_load_from(spark, survey_raw, database=database)),
-        ("orders", lambda: orders_load_from(spark, orders_raw, database=database)),
-        ("clickstream", lambda: clickstream_load_from(spark, clickstream_raw, database=database)),
-        ("reviews", lambda: reviews_load_from(spark, reviews_raw, lexicon, database=database)),
+    results, failures = run_loads([
+        ("survey", lambda: customer_survey_load_from(spark, survey_raw(), database=database)),
+        ("orders", lambda: orders_load_from(spark, orders_raw(), database=database)),
+        ("clickstream", lambda: clickstream_load_from(spark, clickstream_raw(), database=database)),
+        ("reviews", lambda: reviews_load_from(spark, reviews_raw(), lexicon(), database=database)),
     ])
     register_mart_views(spark, database)
+    if failures:
+        raise RuntimeError("warehouse refresh failed for " + " | ".join(failures))
     return reduce(lambda a, b: a.unionByName(b), results)
 
 
-def run_loads(steps: list[tuple[str, callable]]) -> list[DataFrame]:
-    """Run independent star loads side by side and return their counts in step order.
+def run_loads(steps: list[tuple[str, Callable[[], DataFrame]]]) -> tuple[list[DataFrame], list[str]]:
+    """Run independent star loads side by side; return their counts in step order and failures.
 
-    A failing load does not stop the others; once all have run, any failure is raised
-    with every failed source named.
+    A failing load does not stop the others; each failure names its source.
     """
     results, failures = {}, []
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
@@ -200,9 +202,7 @@ def run_loads(steps: list[tuple[str, callable]]) -> list[DataFrame]:
                 results[name] = future.result()
             except Exception as exc:  # keep going; report every failed source at the end
                 failures.append(f"{name}: {exc}")
-    if failures:
-        raise RuntimeError("warehouse refresh failed for " + " | ".join(failures))
-    return [results[name] for name, _ in steps]
+    return [results[name] for name, _ in steps if name in results], failures
 
 
 def warehouse_refresh_from(
@@ -217,8 +217,8 @@ def warehouse_refresh_from(
     """Full refresh from four raw Parquet sources (with ``line_no``) and the lexicon."""
     from larder.sources.raw import SOURCE_SCHEMAS, read_parquet_source
 
-    def read(path: str, name: str) -> DataFrame:
-        return read_parquet_source(spark, path, SOURCE_SCHEMAS[name])
+    def read(path: str, name: str) -> Callable[[], DataFrame]:
+        return lambda: read_parquet_source(spark, path, SOURCE_SCHEMAS[name])
 
     return refresh_stars(
         spark,
@@ -239,24 +239,27 @@ def warehouse_refresh_from_csv(
     reviews_csv: str,
     lexicon_source: str,
     database: str = WAREHOUSE_DB,
+    multiline: bool = True,
 ) -> DataFrame:
     """Full refresh from the original CSV exports; the review export is Latin-1.
 
-    Each file is read by header name with quoted commas and line breaks allowed, and
-    its rows are numbered in file order to drive positional and first-appearance keys.
+    Each file is read by header name with quoted commas, and its rows are numbered in file
+    order to drive positional and first-appearance keys.  With ``multiline`` a quoted field
+    may hold line breaks, and a file is one task; without it, large files are split.
     """
     from larder.sources import csv as csv_source
     from larder.sources.raw import SOURCE_SCHEMAS, read_parquet_source
 
+    def read(path: str, headers: dict[str, str], **options) -> Callable[[], DataFrame]:
+        return lambda: csv_source.read_csv_source(spark, path, headers, multiline=multiline, **options)
+
     return refresh_stars(
         spark,
-        csv_source.read_csv_source(spark, survey_csv, csv_source.SURVEY_HEADERS),
-        csv_source.read_csv_source(spark, orders_csv, csv_source.ORDER_HEADERS),
-        csv_source.read_csv_source(spark, clickstream_csv, csv_source.CLICKSTREAM_HEADERS),
-        csv_source.read_csv_source(
-            spark, reviews_csv, csv_source.REVIEW_HEADERS, encoding="ISO-8859-1"
-        ),
-        read_parquet_source(spark, lexicon_source, SOURCE_SCHEMAS["sentiment_lexicon"]),
+        read(survey_csv, csv_source.SURVEY_HEADERS),
+        read(orders_csv, csv_source.ORDER_HEADERS),
+        read(clickstream_csv, csv_source.CLICKSTREAM_HEADERS),
+        read(reviews_csv, csv_source.REVIEW_HEADERS, encoding="ISO-8859-1"),
+        lambda: read_parquet_source(spark, lexicon_source, SOURCE_SCHEMAS["sentiment_lexicon"]),
         database,
     )
 

@@ -56,9 +56,9 @@ WHERE distance_km IS NOT NULL;
 -- view: v_event_funnel
 SELECT
   event_name,
-  CASE WHEN regexp_replace(timestamp, '(?U)^\\s+|\\s+$', '') RLIKE '^(\\d{4}-\\d{2}-\\d{2})([ T].+)?$'
+  CASE WHEN regexp_replace(timestamp, '(?U)^\\s+|\\s+$', '') RLIKE '^(\\d{4}-\\d{2}-\\d{2})([ T]\\d{1,2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})?)?$'
        THEN try_to_date(regexp_extract(regexp_replace(timestamp, '(?U)^\\s+|\\s+$', ''),
-                                       '^(\\d{4}-\\d{2}-\\d{2})([ T].+)?$', 1), 'yyyy-MM-dd')
+                                       '^(\\d{4}-\\d{2}-\\d{2})([ T]\\d{1,2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})?)?$', 1), 'yyyy-MM-dd')
   END AS event_date,
   COUNT(*) AS events
 FROM {dw}.fact_app_events

@@ -8,7 +8,7 @@ nothing here sorts unless a report asks for an order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -45,7 +45,21 @@ def orders_base_from(star: OrderStar, keep_line_no: bool = False) -> DataFrame:
         ["restaurant_name", "subzone", "city"],
         how="inner", weight_col="_rows", rows=star.restaurant_rows(),
     )
-    cols = [
+    names = [F.col("restaurant_name"), F.col("subzone"), F.col("city")]
+    line = [F.col(schemas.LINE_NO)] if keep_line_no else []
+    return joined.select(*line, *_measures(), *names)
+
+
+def order_measures(raw_orders: DataFrame) -> DataFrame:
+    """``orders_base`` without the restaurant's name and area, for reports that use neither.
+
+    Every order's restaurant is in the dimension, so leaving the lookup out loses no row.
+    """
+    return conform_keep_line(OrderStar(raw_orders).fact_wide()).select(*_measures())
+
+
+def _measures() -> list[Column]:
+    return [
         F.col("order_id"),
         F.col("order_placed_at"),
         F.to_date("order_placed_at").alias("order_date"),
@@ -55,13 +69,7 @@ def orders_base_from(star: OrderStar, keep_line_no: bool = False) -> DataFrame:
         measures.items_count(F.col("items_in_order")).alias("items_count"),
         *[F.col(c) for c in BASE_COLUMNS[7:14]],
         F.col("restaurant_id"),
-        F.col("restaurant_name"),
-        F.col("subzone"),
-        F.col("city"),
     ]
-    if keep_line_no:
-        cols.insert(0, F.col(schemas.LINE_NO))
-    return joined.select(*cols)
 
 
 def conform_keep_line(fact_wide: DataFrame) -> DataFrame:

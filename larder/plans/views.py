@@ -7,6 +7,7 @@ loads the tables the views read, registers the views and audits their row counts
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from importlib import resources
 
@@ -65,11 +66,17 @@ def view_sql() -> dict[str, str]:
 
 
 def register_mart_views(spark: SparkSession, warehouse_db: str = "dw") -> list[str]:
-    """Create or replace the eight persistent views over the stored warehouse tables."""
+    """Create or replace the persistent views over the stored warehouse tables.
+
+    A view is left out while a table or view that it reads does not exist yet.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {MART_SCHEMA}")
     created = []
     for name, body in view_sql().items():
         sql = body.replace("{dw}", warehouse_db).replace("{mart}", MART_SCHEMA)
+        sources = re.findall(rf"\b(?:{warehouse_db}|{MART_SCHEMA})\.\w+", sql)
+        if not all(spark.catalog.tableExists(source) for source in sources):
+            continue
         spark.sql(f"CREATE OR REPLACE VIEW {MART_SCHEMA}.{name} AS {sql}")
         created.append(f"{MART_SCHEMA}.{name}")
     return created

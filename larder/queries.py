@@ -31,6 +31,10 @@ def _base(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.orders_base_from(OrderStar(_src(spark, source_dir).orders()))
 
 
+def _measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.order_measures(_src(spark, source_dir).orders())
+
+
 def _fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.fact_orders(_src(spark, source_dir).orders())
 
@@ -102,7 +106,7 @@ def orders_base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.revenue_daily(_base(spark, source_dir)).orderBy("order_date")
+    return marts.revenue_daily(_measures(spark, source_dir)).orderBy("order_date")
 
 
 def revenue_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,13 +117,13 @@ def revenue_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_status_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.order_status_ratio(_base(spark, source_dir)).orderBy(
+    return marts.order_status_ratio(_measures(spark, source_dir)).orderBy(
         F.col("orders").desc(), F.col("order_status").asc_nulls_last()
     )
 
 
 def distance_items_dist(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.distance_items_dist(_base(spark, source_dir))
+    return marts.distance_items_dist(_measures(spark, source_dir))
 
 
 def event_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,7 +155,7 @@ def latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.latest_daily_revenue(marts.revenue_daily(_base(spark, source_dir)))
+    return dashboards.latest_daily_revenue(marts.revenue_daily(_measures(spark, source_dir)))
 
 
 def top_areas(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,11 +163,11 @@ def top_areas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.status_breakdown(marts.order_status_ratio(_base(spark, source_dir)))
+    return dashboards.status_breakdown(marts.order_status_ratio(_measures(spark, source_dir)))
 
 
 def latest_distance_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.latest_distance_items(marts.distance_items_dist(_base(spark, source_dir)))
+    return dashboards.latest_distance_items(marts.distance_items_dist(_measures(spark, source_dir)))
 
 
 def latest_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +199,7 @@ def orders_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def restaurant_status_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_reports.restaurant_status_ratio(_base(spark, source_dir))
+    return order_reports.restaurant_status_ratio(_measures(spark, source_dir))
 
 
 def cancellation_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,7 +207,7 @@ def cancellation_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def discount_totals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_reports.discount_totals_daily(_base(spark, source_dir)).orderBy("order_date")
+    return order_reports.discount_totals_daily(_measures(spark, source_dir)).orderBy("order_date")
 
 
 def restaurant_prep_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,11 +230,11 @@ def new_vs_repeat_customers_daily(spark: SparkSession, source_dir: str) -> DataF
 
 
 def order_calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_reports.order_calendar_gaps(_base(spark, source_dir)).orderBy("gap_date")
+    return order_reports.order_calendar_gaps(_measures(spark, source_dir)).orderBy("gap_date")
 
 
 def approx_order_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_reports.approx_order_total_quantiles(_base(spark, source_dir)).orderBy(
+    return order_reports.approx_order_total_quantiles(_measures(spark, source_dir)).orderBy(
         "order_date"
     )
 
@@ -241,7 +245,7 @@ def top_restaurants_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_reports.revenue_running_total(marts.revenue_daily(_base(spark, source_dir)))
+    return order_reports.revenue_running_total(marts.revenue_daily(_measures(spark, source_dir)))
 
 
 # Clickstream analyses ---------------------------------------------------------------
@@ -464,6 +468,6 @@ def restaurant_hourly_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_type_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_reports.delivery_type_mix_daily(_base(spark, source_dir)).orderBy(
+    return order_reports.delivery_type_mix_daily(_measures(spark, source_dir)).orderBy(
         "order_date", F.col("delivery_type").asc_nulls_last()
     )

@@ -72,7 +72,7 @@ def _clean_label(c: str) -> str:
 def _event_date(c: str) -> str:
     s = _strip(c)
     return (
-        f"(CASE WHEN regexp_full_match({s}, '(\\d{{4}}-\\d{{2}}-\\d{{2}})([ T].+)?') "
+        f"(CASE WHEN regexp_full_match({s}, '(\\d{{4}}-\\d{{2}}-\\d{{2}})([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?(Z|[+-]\\d{{2}}:?\\d{{2}})?)?') "
         f"THEN TRY_CAST(try_strptime(regexp_extract({s}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '%Y-%m-%d') AS DATE) END)"
     )
 

@@ -7,7 +7,7 @@ spaces, month names and unit letters, valid and invalid alike.
 import calendar
 import re
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, localcontext
+from decimal import ROUND_DOWN, Decimal, InvalidOperation, localcontext
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -36,15 +36,13 @@ def py_number(v):
         d = Decimal(s)
     except InvalidOperation:
         return None
-    # decimal(38,10) keeps 28 digits before the point.
     if d.is_zero():
         return Decimal(0)
     if d.adjusted() >= 28:
-        return None
+        return Decimal(10) ** 27 * (1 if d > 0 else -1)
     with localcontext() as ctx:
         ctx.prec = 400
-        wide = d.quantize(Decimal("1E-10"), rounding=ROUND_HALF_UP)
-    return None if abs(wide) >= Decimal(10) ** 28 else wide
+        return d.quantize(Decimal("1E-10"), rounding=ROUND_DOWN)
 
 
 number_text = st.one_of(
@@ -165,7 +163,7 @@ def py_event_date(v):
     if v is None:
         return None
     s = v.strip(WS)
-    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})([ T].+)?", s)
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?", s)
     if not m:
         return None
     try:
