@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once; a single longer text is still handled whole.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
