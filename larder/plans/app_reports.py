@@ -124,3 +124,24 @@ def hourly_events_by_type(events: DataFrame) -> DataFrame:
     return timed.groupBy("event_name", times.hour_start(F.col("_ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("events")
     )
+
+
+def abandoned_carts(events: DataFrame, users: UserDimension) -> DataFrame:
+    """Products a user put in the cart and has not bought since, in any session."""
+    at = times.event_time(F.col("timestamp"))
+
+    def latest(step: str) -> F.Column:
+        return F.max(F.when(F.col("event_name") == F.lit(step), at))
+
+    pairs = events.where(F.col("user_id").isNotNull() & F.col("productid").isNotNull()).groupBy(
+        "user_id", "productid"
+    ).agg(latest("add_to_cart").alias("added_at"), latest(PURCHASE).alias("_bought_at"))
+    left = pairs.where(
+        F.col("added_at").isNotNull()
+        & (F.col("_bought_at").isNull() | (F.col("_bought_at") < F.col("added_at")))
+    )
+    dim = users.frame.select(F.col("user_id").alias("_uid"), "user_sk", "_rows")
+    return lookup(
+        left, dim, [("user_id", "_uid")], ["user_sk"], how="inner", weight_col="_rows",
+        rows=users.rows, total_weight=users.events,
+    ).select("user_sk", "user_id", "productid", "added_at")

@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from larder import schemas
 from larder.functions import orders as measures
-from larder.functions import times
+from larder.functions import text, times
 from larder.plans import marts
 
 REVENUE = T.DecimalType(20, 2)
@@ -229,3 +229,74 @@ def delivery_type_mix_daily(base: DataFrame) -> DataFrame:
     return base.groupBy("order_date", "delivery_type").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")
     )
+
+
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each month's new customers who order again, by months since their first.
+
+    Works on distinct (customer, month) rows, so the window per customer holds one row per
+    calendar month at most.
+    """
+    month = times.month_start(F.to_date("order_placed_at"))
+    active = fact.select("customer_id", month.alias("_month")).distinct()
+    cohort = F.min("_month").over(Window.partitionBy("customer_id"))
+    number = lambda d: F.year(d) * 12 + F.month(d)
+    since = (number("_month") - number("cohort_month")).cast("int")
+    counts = active.withColumn("cohort_month", cohort).groupBy(
+        "cohort_month", since.alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return counts.withColumn("cohort_size", size).withColumn(
+        "retention", F.col("customers") / F.col("cohort_size")
+    )
+
+
+def dishes_ordered_together(fact: DataFrame) -> DataFrame:
+    """Pairs of dishes that orders hold together, with their lift over chance.
+
+    Pairs are formed inside each order row and counted with partial aggregation, so a
+    popular dish never gathers its orders in one place.
+    """
+    entries = measures.item_entries(F.col("items_in_order"))
+    dish = lambda e: F.when(measures.entry_quantity(e).isNotNull(), measures.entry_dish(e))
+    dishes = F.array_sort(F.array_distinct(F.array_compact(F.transform(entries, dish))))
+    orders = fact.select(dishes.alias("_dishes")).where(F.size("_dishes") > 0)
+    total = orders.agg(F.count(F.lit(1))).scalar()
+    single = orders.select(F.explode("_dishes").alias("dish")).groupBy("dish").agg(
+        F.count(F.lit(1)).alias("_orders")
+    )
+    first = orders.select("_dishes", F.posexplode("_dishes").alias("_at", "dish_a"))
+    later = F.slice("_dishes", F.col("_at") + 2, F.size("_dishes"))
+    pairs = first.select("dish_a", F.explode(later).alias("dish_b")).groupBy("dish_a", "dish_b").agg(
+        F.count(F.lit(1)).alias("orders_together")
+    )
+    counted = pairs.join(single.toDF("dish_a", "orders_a"), "dish_a").join(
+        single.toDF("dish_b", "orders_b"), "dish_b"
+    )
+    lift = F.col("orders_together").cast("double") * total / (
+        F.col("orders_a").cast("double") * F.col("orders_b")
+    )
+    return counted.select(
+        "dish_a", "dish_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
+    )
+
+
+def restaurant_cancellation_trend(fact: DataFrame) -> DataFrame:
+    """Weekly share of cancelled and rejected orders per restaurant, against all earlier weeks."""
+    status = F.lower(text.strip(F.col("order_status")))
+    weekly = fact.groupBy(
+        "restaurant_id", F.trunc(F.to_date("order_placed_at"), "week").alias("week")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(status.isin("cancelled", "rejected")).alias("cancelled"),
+    )
+    earlier = Window.partitionBy("restaurant_id").orderBy("week").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    share = F.col("cancelled") / F.col("orders")
+    before = F.sum("cancelled").over(earlier) / F.sum("orders").over(earlier)
+    return weekly.withColumns({"share": share, "earlier_share": before}).withColumn(
+        "rising", F.coalesce(F.col("share") > F.col("earlier_share"), F.lit(False))
+    )

@@ -70,3 +70,20 @@ def reviews_monthly(fact: DataFrame) -> DataFrame:
         F.avg(F.col("score").cast("double")).alias("avg_score"),
         F.avg("sentiment_score").alias("avg_sentiment"),
     )
+
+
+def reviewer_sentiment_drift(fact: DataFrame) -> DataFrame:
+    """Change of a reviewer's mean sentiment from their first to their last year of reviews."""
+    year = F.year(times.utc_date_of_seconds(whole_time(F.col("time"))))
+    yearly = fact.withColumn("_year", year).where(F.col("_year").between(1, 9999)).groupBy(
+        "reviewer_id", "_year"
+    ).agg(F.avg("sentiment_score").alias("_mean"))
+    ends = yearly.groupBy("reviewer_id").agg(
+        F.min("_year").alias("first_year"), F.max("_year").alias("last_year"),
+        F.min_by("_mean", "_year").alias("_first"), F.max_by("_mean", "_year").alias("_last"),
+    )
+    return ends.where(F.col("first_year") < F.col("last_year")).select(
+        "reviewer_id", "first_year", "last_year",
+        F.round("_first", 9).alias("first_sentiment"), F.round("_last", 9).alias("last_sentiment"),
+        F.round(F.col("_last") - F.col("_first"), 9).alias("drift"),
+    )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.operators import quality
-from larder.operators.sinks import quarantine
+from larder.operators.lookup import materialise
+from larder.operators.sinks import VersionedWrite, quarantine
 from larder.plans import (
-    app_reports, audits, clickstream, dashboards, marts, order_reports, orders,
+    app_reports, audits, clickstream, dashboards, deliveries, marts, order_reports, orders,
     review_reports, reviews, survey, survey_reports,
 )
 from larder.plans.orders import OrderStar
@@ -471,3 +472,44 @@ def delivery_type_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_reports.delivery_type_mix_daily(_measures(spark, source_dir)).orderBy(
         "order_date", F.col("delivery_type").asc_nulls_last()
     )
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_reports.customer_cohort_retention(_fact_orders(spark, source_dir))
+
+
+def dishes_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_reports.dishes_ordered_together(_fact_orders(spark, source_dir))
+
+
+def restaurant_cancellation_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_reports.restaurant_cancellation_trend(_fact_orders(spark, source_dir))
+
+
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _src(spark, source_dir).clickstream()
+    return app_reports.abandoned_carts(clickstream.typed_events(raw), clickstream.build_users(raw))
+
+
+def reviewer_sentiment_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_reports.reviewer_sentiment_drift(_fact_reviews(spark, source_dir))
+
+
+# Deliveries -------------------------------------------------------------------------
+
+
+def fact_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the delivery fact as ``dw.fact_deliveries`` and unusable updates in quarantine."""
+    src = _src(spark, source_dir)
+    judged = materialise(deliveries.judged_updates(src.orders(), src.deliveries()))
+    quarantine(spark, "unusable_delivery_updates", deliveries.unusable_updates(judged))
+    versions = VersionedWrite(spark)
+    versions.write("fact_deliveries", deliveries.fact_deliveries(judged))
+    versions.publish()
+    return spark.table(f"{versions.database}.fact_deliveries")
+
+
+def delivery_times_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    fact = deliveries.fact_deliveries(deliveries.judged_updates(src.orders(), src.deliveries()))
+    return deliveries.delivery_times_by_area(fact, OrderStar(src.orders()))

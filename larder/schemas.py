@@ -35,6 +35,8 @@ CLICKSTREAM_COLUMNS = [
     "user_id", "session_id", "event_time", "event_type", "product_id", "amount", "outcome",
 ]
 
+DELIVERY_COLUMNS = ["order_id", "rider_id", "status", "updated_at"]
+
 REVIEW_COLUMNS = [
     "review_id", "product_id", "user_id", "profile_name", "helpfulness_numerator",
     "helpfulness_denominator", "score", "time", "summary", "text",
@@ -52,6 +54,7 @@ SURVEY_RAW = _raw(SURVEY_COLUMNS)
 ORDERS_RAW = _raw(ORDER_COLUMNS)
 CLICKSTREAM_RAW = _raw(CLICKSTREAM_COLUMNS)
 REVIEWS_RAW = _raw(REVIEW_COLUMNS)
+DELIVERIES_RAW = _raw(DELIVERY_COLUMNS)
 LEXICON = T.StructType(
     [
         T.StructField("word", T.StringType(), False),

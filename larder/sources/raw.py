@@ -17,6 +17,7 @@ from larder import schemas
 SOURCE_SCHEMAS = {
     "survey_responses": schemas.SURVEY_RAW,
     "order_history": schemas.ORDERS_RAW,
+    "delivery_updates": schemas.DELIVERIES_RAW,
     "app_clickstream": schemas.CLICKSTREAM_RAW,
     "product_reviews": schemas.REVIEWS_RAW,
     "sentiment_lexicon": schemas.LEXICON,
@@ -67,6 +68,9 @@ class SourceFolder:
     def orders(self) -> DataFrame:
         return self.read("order_history")
 
+    def deliveries(self) -> DataFrame:
+        return self.read("delivery_updates")
+
     def survey(self) -> DataFrame:
         return self.read("survey_responses")
 
