@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from larder.llm.storage import keep
+from larder.llm.tokens import release_encoders
 from larder.llm.words import WHITE_SPACE, Words, alphabet, hash_words, mix, slices
 
 _LETTERS = alphabet(WHITE_SPACE, fold_case=True)
@@ -64,6 +65,7 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _signed(size: int):
     """Per text: size of its shingle set, two digests of the set, and its band keys."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         for batch in batches:
             for lo, hi, data, offsets in slices(batch.column("text")):
                 hashes, first = _shingles(hash_words(data, offsets, _LETTERS), size)

@@ -75,6 +75,11 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def release_encoders() -> None:
+    """Free the words that earlier tasks of this worker kept, before work that needs the memory."""
+    encoder.cache_clear()
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
