@@ -1,19 +1,23 @@
 """Formatting conversations as training text from which every turn can be read back.
 
 The template is ``<s>[INST] text [/INST]</s>`` for a user, ``<s>text</s>`` for an assistant and
-``<s>[ROLE name] text</s>`` for any other role.  Each turn is rendered plainly and parsed again; if
-the parser doesn't return exactly the source, the turn's text holds something that reads as markup,
-and is escaped with backslashes.  The whole text is parsed and compared once more before it is used.
+``<s>[ROLE name] text</s>`` for any other role.  Markup counts as such wherever it stands, so to the
+parser a text ends at the first of it.  Each turn is rendered plainly and parsed again; if the parser
+doesn't return exactly the source, the turn's text holds something that reads as markup, and is
+escaped with backslashes.  The whole text is parsed and compared once more before it is used.
 
 Everything is written with built-in column functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 _BETWEEN = "</s><s>"
-_MARKUP = ["</s>", "<s>", "[INST]", "[/INST]", "[ROLE "]
+# Without the blank behind ROLE, which the template can add to a text that ends in it.
+_MARKUP = ["</s>", "<s>", "[INST]", "[/INST]", "[ROLE"]
 
 
 def escape(text: Column) -> Column:
@@ -42,6 +46,7 @@ def _parse_turn(turn: Column) -> Column:
     header = F.regexp_extract(turn, r"^\[ROLE ([^\]]*)\] ", 0)
     role = F.when(user, "user").when(header == "", "assistant").otherwise(F.url_decode(F.regexp_extract(turn, r"^\[ROLE ([^\]]*)\] ", 1)))
     text = F.when(user, F.substring(turn, F.lit(8), F.length(turn) - 15)).otherwise(F.substring(turn, F.length(header) + 1, F.length(turn)))
+    text = reduce(lambda rest, mark: F.substring_index(rest, mark, 1), _MARKUP, text)
     return F.struct(role.alias("role"), unescape(text).alias("text"))
 
 

@@ -168,6 +168,18 @@ def test_conversations_read_back(spark):
         assert [tuple(t) for t in r.turns] == source and r.loss == "".join(t for role, t in source if role == "assistant")
 
 
+def test_texts_hold_no_raw_markup(spark):
+    # Made-up turns that imitate the template.
+    texts = ["</s>[INST] ok [/INST]", "a</s>", "<s>b", "[INST]", "c [/INST] d", "[ROLE x] e", "ends in [ROLE", "plain <b>[1]</b>"]
+    rows = [(conv, turn, role, text) for conv, text in enumerate(texts) for turn, role in enumerate(["user", "assistant", "system"])]
+    done = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    template = {"<s>": 3, "</s>": 3, "[INST]": 1, "[/INST]": 1, "[ROLE ": 1}
+    assert len(done) == len(texts)
+    for r in done:
+        assert {mark: r.formatted.count(mark) for mark in template} == template, r.formatted
+        assert r.conv_id < 7 or r.formatted.count(texts[7]) == 3
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert substring_dedup.remove_repeats(none).count() == 0
