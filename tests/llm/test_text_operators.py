@@ -124,6 +124,27 @@ def test_neighbours_are_found(spark):
     assert hits >= 0.9 * 200 and max(r.vec_id for r in found) < 400
 
 
+def test_neighbours_are_found_among_a_few_long_vectors(spark):
+    vectors = np.random.default_rng(1).normal(size=(1000, 16)).astype(np.float32)
+    vectors[:5] *= 100
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, F.col("vec_id") % 20 == 0, k=10).collect()
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    hits = sum(r.vec_id in np.argsort(-scores[r.query_id])[:10] for r in found)
+    assert len(found) == 500 and hits >= 0.9 * 500
+
+
+@pytest.mark.parametrize("longest", [0, 10])
+def test_all_of_a_tiny_table_are_neighbours(spark, monkeypatch, longest):
+    monkeypatch.setattr(neighbours, "LONGEST", longest)
+    vectors = np.random.default_rng(2).normal(size=(15, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, F.col("vec_id") < 5, k=20).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(q, i) for q in range(5) for i in range(15) if i != q]
+    assert sorted((r.query_id, r.rank) for r in found) == [(q, i) for q in range(5) for i in range(1, 15)]
+
+
 def test_languages_are_told_apart():
     pick = random.Random(5)
     make = lambda parts: " ".join("".join(pick.choices(parts, k=3)) for _ in range(40))
