@@ -44,9 +44,9 @@ class Tables:
     """Hash tables; each of ``projections`` per table falls into one of ``2 * reach`` steps."""
 
     tables: int = 3
-    projections: int = 6
-    step: float = 1.6
-    reach: int = 1
+    projections: int = 3
+    step: float = 1.2
+    reach: int = 2
     probes: int = 20
     seed: int = 7
 

@@ -135,6 +135,13 @@ def test_neighbours_are_found_among_a_few_long_vectors(spark):
     assert len(found) == 500 and hits >= 0.9 * 500
 
 
+def test_projections_are_cut_into_steps():
+    vectors = np.random.default_rng(3).normal(size=(1000, 64))
+    tables = neighbours.Tables()
+    cells = tables.buckets(vectors / np.linalg.norm(vectors, axis=1)[:, None], 0)[:, None] // (2 * tables.reach) ** np.arange(tables.projections) % (2 * tables.reach)
+    assert all(len(np.unique(own)) > 2 for own in cells.T)
+
+
 @pytest.mark.parametrize("longest", [0, 10])
 def test_all_of_a_tiny_table_are_neighbours(spark, monkeypatch, longest):
     monkeypatch.setattr(neighbours, "LONGEST", longest)
