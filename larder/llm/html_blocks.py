@@ -18,7 +18,8 @@ _EMPTY = frozenset("hr".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?:script|style|title|textarea|iframe|svg|template)(?=[\s/>]).*?(?:</(?:script|style|title|textarea|iframe|svg|template)\s*>|\Z)
+      | <svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>
+      | <(script|style|title|textarea|iframe|svg|template)(?=[\s/>]).*?(?:</\1\s*>|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*+)>
       | <[!?/a-z][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -62,13 +63,13 @@ def blocks(page: str) -> list[Block]:
             parts.append(page[at : mark.start()])
             link_chars += in_link * (mark.start() - at)
         at = mark.end()
-        tag = mark[2]
+        tag = mark[3]
         if tag is None:
             continue
         tag = tag.lower()
         if tag in BLOCK_ELEMENTS:
             end_block()
-            if mark[1]:
+            if mark[2]:
                 for depth in range(len(open_elements) - 1, -1, -1):
                     if open_elements[depth][0] == tag:
                         del open_elements[depth:]
@@ -76,9 +77,9 @@ def blocks(page: str) -> list[Block]:
             elif tag not in _EMPTY:
                 if open_elements and (open_elements[-1][0] == "p" or open_elements[-1][0] == tag in _ENDED_BY_NEXT):
                     open_elements.pop()
-                open_elements.append(_element(tag, mark[3]))
+                open_elements.append(_element(tag, mark[4]))
         elif tag == "a":
-            in_link = not mark[1]
+            in_link = not mark[2]
         elif tag == "br":
             parts.append(" ")
     parts.append(page[at:])

@@ -184,6 +184,12 @@ def test_article_is_extracted():
     assert blocks("") == [] and [len(k) for k in model.keep([[]])] == [0]
 
 
+@pytest.mark.parametrize("icon", ['<svg class="i" data-x="a>b"/>', "<svg/>", "<svg><title>t</title>drawn</svg>", "<SVG ><style>a</style>drawn</Svg >", '<svg x="/>">drawn</svg>'])
+def test_text_behind_an_icon_is_kept(icon):
+    page = f"<article><p>Before {icon}the icon.</p><script>x = '</style>'</script><p>After it.</p></article>"
+    assert [b.text for b in blocks(page)] == ["Before the icon.", "After it."]
+
+
 def test_conversations_read_back(spark):
     pick, rows = random.Random(3), []
     pieces = ["</s>", "<s>", "[INST] ", " [/INST]", "[ROLE x] ", "\\", "<", "/s>", "é", "\n", ""]
