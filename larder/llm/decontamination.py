@@ -87,7 +87,7 @@ class Patterns:
         return starts, pattern
 
 
-def _patterns(items: list[tuple[str, str]], window: int) -> list[Patterns]:
+def _patterns(items: list[tuple[str, str]], window: int, short_items: bool) -> list[Patterns]:
     """Search tables for each pattern length that occurs (only ``window`` for longer items)."""
     texts = pa.array([text for _, text in items], pa.string())
     owners: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
@@ -96,6 +96,8 @@ def _patterns(items: list[tuple[str, str]], window: int) -> list[Patterns]:
         for i in range(len(offsets) - 1):
             own = words.hashes[words.first[i] : words.first[i + 1]].tolist()
             length = min(window, len(own))
+            if length < window and not short_items:
+                continue
             for start in range(len(own) - length + 1 if own else 0):
                 owners[length][tuple(own[start : start + length])].add(items[lo + i][0])
     tables = []
@@ -156,19 +158,21 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[t
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                   item_text_col: str = "text", window: int = 10, name: str = "found") -> DataFrame:
+                   item_text_col: str = "text", window: int = 10, name: str = "found",
+                   short_items: bool = True) -> DataFrame:
     """``docs`` with the benchmark passages that each text contains.
 
     Adds the struct ``name`` (replacing a column so called): ``n_words``, ``n_hit`` (words inside
     an occurrence), ``items`` (ids of the items that occur, sorted as strings) and ``spans`` (the
     ranges of words hit).  Words are runs of ASCII letters and digits and of all characters
     outside ASCII; A-Z count as a-z.  Null texts have no words; items with a null id or text, or
-    without words, never occur.  A benchmark larger than ``BLOCK_BYTES`` is searched for in
-    several passes, whose hits are merged, so no broadcast grows with it.
+    without words, never occur, nor do items of fewer than ``window`` words unless ``short_items``.
+    A benchmark larger than ``BLOCK_BYTES`` is searched for in several passes, whose hits are
+    merged, so no broadcast grows with it.
     """
     spark, parts = docs.sparkSession, []
     for number, block in enumerate(_blocks(benchmark, item_col, item_text_col)):
-        tables = spark.sparkContext.broadcast(_patterns(block, window))
+        tables = spark.sparkContext.broadcast(_patterns(block, window, short_items))
         parts.append(f"{name}_{number}" if number else name)
         docs = with_text_column(docs, parts[-1], FOUND, text_col, lambda texts, tables=tables: _search(tables.value, texts))
     if len(parts) > 1:

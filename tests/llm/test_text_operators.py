@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from larder.llm import (
     chat_format, decontamination, html_extraction, language_id, near_dedup, neighbours, packing, quality,
     substring_dedup, token_files,
@@ -76,6 +77,13 @@ def test_benchmark_blocks_are_merged(spark, docs, monkeypatch):
     assert sorted(decontamination.find_benchmark(docs, items).select("doc_id", "found.n_hit", "found.items").collect()) == sorted(whole)
 
 
+def test_short_benchmark_items_drop_no_documents(spark, docs, tmp_path):
+    items = [(1, "one two"), (2, "again"), (3, " ".join(words(2, 70)[20:32]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [i for i in range(12) if i not in (3, 4)]
+
+
 def test_token_files_hold_every_id(spark, docs, tmp_path):
     path, tokens = tokenizer_file("byte_bpe_50k.json"), encoder(tokenizer_file("byte_bpe_50k.json"))
     token_files.write_token_files(docs, str(tmp_path / "ids"), path)
