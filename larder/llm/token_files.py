@@ -40,17 +40,28 @@ ROW_IDS = 1_000_000
 ROWS = "shard int, ids_before long, doc_ids array<long>, lengths array<long>, block binary"
 
 
+def _bits(values: np.ndarray) -> np.ndarray:
+    """Bits that each value needs."""
+    high = values >> np.uint64(32)
+    return np.where(high > 0, 32 + np.frexp(high.astype(np.float64))[1], np.frexp(values.astype(np.float64))[1]).astype(np.uint8)
+
+
 def _selectors(values: np.ndarray) -> np.ndarray:
     """Best selector for a word that starts at each position, within its lane."""
     n = len(values)
-    left = np.minimum(LANE - np.arange(n) % LANE, n - np.arange(n))
+    left = np.minimum(LANE - np.arange(n) % LANE, n - np.arange(n)).astype(np.uint16)
     best = np.full(n, ESCAPE, dtype=np.uint8)
+    # Most bits among the next ``size`` values, for one count after the other.
+    size, most = 1, _bits(values)
     for selector in range(15, -1, -1):
-        if selector != ESCAPE:
-            count, bits = int(COUNTS[selector]), np.uint64(BITS[selector])
-            wide = np.append(0, np.cumsum(values >> bits != 0, dtype=np.int32))
-            fits = (left[: max(0, n - count + 1)] >= count) & (wide[count:] == wide[: max(0, n - count + 1)])
-            best[: len(fits)][fits] = selector
+        count = int(COUNTS[selector])
+        if selector == ESCAPE or count > n:
+            continue
+        while size < count:
+            step = min(size, count - size)
+            most = np.maximum(most[: len(most) - step], most[step:])
+            size += step
+        best[: len(most)][(most <= BITS[selector]) & (left[: len(most)] >= count)] = selector
     return best
 
 

@@ -17,8 +17,16 @@ import numpy as np
 # Words whose ids a worker keeps; the memory starts anew when it is full.
 KEPT_WORDS = 1_500_000
 
-# White space that a tokenizer may join across a word's border.
+# White space that a tokenizer may join across a word's border, and what every such text has.
 _RUN = re.compile(r"\s\s(?:\s|$)|[^\S\n]\s|\n[^\S\n]")
+_HINTS = ["  ", " \n", "\n ", "\n\n\n", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n")]
+
+# Marks that a tokenizer never joins with the letters before them.
+_MARKS = ".,;:!?%$#&*|"
+
+# Byte-level vocabularies write bytes as printable characters: most stand for themselves, the others follow from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class WordEncoder:
@@ -29,35 +37,58 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         self._ends: dict[str, bytes] = {}
-        self._break = len(self._tokenizer.encode("\n", add_special_tokens=False).ids)
+        self._line = self._whole(["\n"])[0]
+        # Vocabularies with a normalizer drop white space, others join a space with the word behind it.
+        self._space = "" if self._tokenizer.normalizer else chr(_BYTES[32])
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         coded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in coded]
 
+    def _learn_letters(self, words: list[str]) -> list[str]:
+        """Learn words that are nothing but letters by merging alone; returns those left to the whole tokenizer."""
+        text = " ".join(words)
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+            if len(plain := text.split(" ")) != len(words) or not all(map(str.isalpha, plain)):
+                return words
+        merged, known, space = self._model.tokenize, self._known, self._space
+        for word, coded in zip(words, text.split(" ")):
+            if not coded.isascii():
+                coded = coded.encode().decode("latin-1").translate(_BYTES)
+            known[word] = array("I", [t.id for t in merged(space + coded)]).tobytes()
+        return []
+
     def _learn(self, words: set[str]) -> None:
         """Ids of new words; marks behind a word of letters are encoded apart from it."""
         if len(self._known) > KEPT_WORDS:
             self._known.clear()
-        known, parts = self._known, {}
+        known, ends = self._known, self._ends
+        letters, others, parts = set(), [], []
         for word in words:
-            stem = word.rstrip(".,;:!?%$#&*|")
-            if stem is not word and stem.removeprefix("\n").isalpha():
-                parts[word] = stem, word[len(stem):]
-        stems = {s for s, _ in parts.values()}
-        new = [w for w in stems.union(words) if w not in parts and w not in known]
-        known.update(zip(new, self._whole([w if w[:1] == "\n" else " " + w for w in new])))
-        ends = list({e for _, e in parts.values() if e not in self._ends})
-        self._ends.update(zip(ends, self._whole(ends)))
-        for word, (stem, end) in parts.items():
-            known[word] = known[stem] + self._ends[end]
+            stem = word.rstrip(_MARKS)
+            # Letters of later scripts may be unknown to one of the libraries.
+            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0530"):
+                if stem not in known:
+                    letters.add(stem)
+                if len(stem) < len(word):
+                    parts.append((word, stem, word[len(stem) :]))
+            else:
+                others.append(word)
+        others += self._learn_letters(list(letters)) if letters else []
+        known.update(zip(others, self._whole([w if w[:1] == "\n" else " " + w for w in others])))
+        new = list({end for _, _, end in parts if end not in ends})
+        ends.update(zip(new, self._whole(new)))
+        for word, stem, end in parts:
+            known[word] = known[stem] + ends[end]
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, dtype=np.uint32)
-        if _RUN.search(text) or text[0].isspace():
+        if text[0].isspace() or (text[-1].isspace() or any(map(text.__contains__, _HINTS))) and _RUN.search(text):
             return np.frombuffer(self._whole([text])[0], dtype=np.uint32)
         # A line break before the text lets its first word be looked up like any other.
         words = ("\n" + text.replace("\n", " \n")).split(" ")
@@ -66,7 +97,7 @@ class WordEncoder:
             self._learn({w for w, own in zip(words, ids) if own is None})
             known = self._known
             ids = [own if own is not None else known[w] for w, own in zip(words, ids)]
-        return np.frombuffer(b"".join(ids), dtype=np.uint32)[self._break :]
+        return np.frombuffer(b"".join(ids), dtype=np.uint32)[len(self._line) // 4 :]
 
 
 @lru_cache(maxsize=4)
