@@ -184,8 +184,10 @@ def fit(texts: list[str], seed: int = 1) -> Labeller:
 
 def fit_on_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = SAMPLE_PAGES) -> Labeller:
     """Learn with the texts of at most ``most`` pages, chosen by a hash of their ids."""
-    rows = pages.where(F.col(html_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(most).select(html_col).collect()
-    return fit([b.text for (html,) in rows for b in blocks(html)])
+    ids = [r[0] for r in pages.where(F.col(html_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(most).collect()]
+    # Only the chosen pages are fetched, one for each id.
+    rows = pages.where(F.col(id_col).isin(ids)).groupBy(id_col).agg(F.max(html_col)).orderBy(id_col).collect()
+    return fit([b.text for _, html in rows for b in blocks(html)])
 
 
 def extract_text(pages: DataFrame, model: Labeller, html_col: str = "html", name: str = "text") -> DataFrame:

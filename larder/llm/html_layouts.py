@@ -25,8 +25,8 @@ def _wrap(kind: tuple[str, str], inner: str, random: Random) -> str:
 def _side(kind: tuple[str, str], texts: list[str], random: Random) -> tuple[str, int]:
     """A container outside the article, with its number of blocks."""
     if any(x in kind[1] for x in ("comment", "notice", "ad", "widget", "related")) and random.random() < 0.6:
-        n = random.randint(1, 4)
-        return _wrap(kind, "".join(f"<p>{random.choice(texts)}</p>" for _ in range(n)), random), n
+        n, element = random.randint(1, 4), random.choice(["p", "p", "li", "td", "dd"])
+        return _wrap(kind, "".join(f"<{element}>{random.choice(texts)}</{element}>" for _ in range(n)), random), n
     if random.random() < 0.4:
         return _wrap(kind, random.choice(texts)[: random.randint(10, 120)] + "x", random), 1
     words = [w for w in random.choice(texts).split() if "&" not in w] or ["x"]
@@ -35,6 +35,32 @@ def _side(kind: tuple[str, str], texts: list[str], random: Random) -> tuple[str,
     return _wrap(kind, f"<ul>{items}</ul>", random), n
 
 
+def _short(texts: list[str], random: Random) -> str:
+    """A text as in a cell or a short item: a few words or a number."""
+    if random.random() < 0.3:
+        return f"{random.randint(0, 9999)}{random.choice(['', '%', '.5', ' km'])}"
+    words = random.choice(texts).split()
+    start = random.randrange(len(words))
+    return " ".join(words[start : start + random.randint(1, 6)])
+
+
+def _group(texts: list[str], random: Random) -> tuple[str, int]:
+    """A list, table or picture inside the article, with its number of blocks."""
+    line = lambda: random.choice(texts) if random.random() < 0.4 else _short(texts, random)
+    n, kind = random.randint(2, 7), random.choice(["ul", "ol", "table", "table", "dl", "figure"])
+    if kind == "figure":
+        return f'<figure><img src="/{n}.png"><figcaption>{line()}</figcaption></figure>', 1
+    if kind == "dl":
+        return "<dl>" + "".join(f"<dt>{_short(texts, random)}</dt><dd>{line()}</dd>" for _ in range(n)) + "</dl>", 2 * n
+    if kind != "table":
+        link = random.random() < 0.15
+        return f"<{kind}>" + "".join(f'<li><a href="/{i}">{line()}</a></li>' if link else f"<li>{line()}</li>" for i in range(n)) + f"</{kind}>", n
+    wide, caption, body = random.randint(2, 4), random.random() < 0.5, random.choice(["<tbody>", ""])
+    row = lambda cell: "<tr>" + "".join(f"<{cell}>{_short(texts, random)}</{cell}>" for _ in range(wide)) + "</tr>"
+    head = random.choice(["th", "td"])
+    return f"<table>{'<caption>' + line() + '</caption>' if caption else ''}{body}{row(head)}{''.join(row('td') for _ in range(n - 1))}</table>", caption + wide * n
+
+
 def make_page(texts: list[str], random: Random) -> tuple[str, list[int]]:
     """A page in a random layout, and for each of its blocks whether it is part of the article."""
     texts = [escape(t, quote=False) for t in texts]
@@ -48,6 +74,9 @@ def make_page(texts: list[str], random: Random) -> tuple[str, list[int]]:
         if random.random() < 0.08:
             part, n = _side(random.choice(WITHIN), texts, random)
             inner, own = inner + part, own + [0] * n
+        if random.random() < 0.12:
+            part, n = _group(texts, random)
+            inner, own = inner + part, own + [1] * n
         element = random.choices(["p", "h2", "li", "blockquote", "pre"], [20, 2, 2, 1, 1])[0]
         text = random.choice(texts)
         text = text[: random.choice([8, 30, 80])] + "x" if element == "h2" or random.random() < 0.15 else text

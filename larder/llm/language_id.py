@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from larder.llm.columns import with_text_column
-from larder.llm.words import alphabet, hash_words, mix, slices
+from larder.llm.words import alphabet, hash_words, slices
 
 # Labelled texts of each language that the model is fitted on, and rounds of fitting.
 TRAINING_TEXTS = 600
@@ -32,34 +32,43 @@ _LETTERS = alphabet(bytes(b for b in range(128) if not chr(b).isalpha()), fold_c
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-# A word starts with this byte; a piece has at most so many bytes, a stretch of a word so many more.
+# A word starts with this byte.
 _START = 1
-_PIECE = 7
-_STRETCH = 31
+
+# Longer words take no part in fitting; their sums would be too small for a number.
+FITTED_BYTES = 60
 
 _SLOTS = 18
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+# After so many bytes, only those places go on that end like a longer piece.
+_DOORS = (4, 6, 9, 13)
 
 
 def vocabulary(model_file: str) -> list[bytes]:
-    """Pieces of a sentencepiece model as bytes, as far as they are short, and all single bytes."""
+    """All pieces of a sentencepiece model as bytes, in lower case, and all single bytes."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lower().replace("▁", chr(_START)).encode() for i in range(3, len(model))}
-    return sorted({p for p in pieces if len(p) <= _PIECE} | {bytes([b]) for b in range(256)})
+    return sorted(pieces | {bytes([b]) for b in range(256)})
 
 
 def _key(piece: bytes) -> int:
-    return int.from_bytes(piece, "little") | len(piece) << 56
+    """A hash of 64 bits, built from the last byte to the first."""
+    key = 0
+    for byte in reversed(piece):
+        key = (key * int(_BASE) + byte + 1) % 2**64
+    return key
 
 
-class Pieces:
-    """Finds pieces by their bytes, for many places at once."""
+class _Table:
+    """Finds the number of a key, for many keys at once."""
 
-    def __init__(self, pieces: list[bytes]):
-        self.count = len(pieces)
+    def __init__(self, keys: list[int]):
+        self.count = len(keys)
         self._levels = []
-        keys, numbers = np.array([_key(p) for p in pieces], dtype=np.uint64), np.arange(len(pieces))
+        keys, numbers = np.array(keys, dtype=np.uint64), np.arange(len(keys))
         while len(keys):
             slots, first = np.unique(self._slot(keys), return_index=True)
             held = np.zeros(1 << _SLOTS, dtype=np.uint64)
@@ -70,28 +79,47 @@ class Pieces:
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        return (keys * _BASE >> np.uint64(64 - _SLOTS)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Number of each piece; ``count`` where there is none."""
+        """Number of each key; ``count`` where there is none."""
         slots = self._slot(keys)
         found = np.full(len(keys), self.count, dtype=np.int32)
         for held, number in self._levels:
             np.copyto(found, number[slots], where=held[slots] == keys)
         return found
 
-    def edges(self, letters: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For each end and length, the piece that ends there in every row of ``letters``."""
-        wide = letters.astype(np.uint64)
-        for end in range(1, letters.shape[1] + 1):
-            key = np.zeros(len(letters), dtype=np.uint64)
-            for size in range(1, min(end, _PIECE) + 1):
-                key = key << np.uint64(8) | wide[:, end - size]
-                yield end, size, self.find(key | np.uint64(size << 56))
+
+class Pieces:
+    """Finds the pieces in words, at one place of many words at once."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.count, self.longest = len(pieces), max(map(len, pieces))
+        self._all = _Table([_key(p) for p in pieces])
+        self._doors = {size: _Table(sorted({_key(p[-size:]) for p in pieces if len(p) > size})) for size in _DOORS}
+
+    def ending(self, letters: np.ndarray) -> Iterator[tuple[int, list[tuple[int, np.ndarray, np.ndarray]]]]:
+        """For each end, the pieces that end there: their length, the rows of ``letters`` that have one, and its number."""
+        columns = np.ascontiguousarray(letters.T).astype(np.uint64) + np.uint64(1)
+        for end in range(1, len(columns) + 1):
+            rows, key, found = np.arange(len(letters)), np.zeros(len(letters), dtype=np.uint64), []
+            for size in range(1, min(end, self.longest) + 1):
+                column = columns[end - size]
+                key = key * _BASE + (column if len(rows) == len(column) else column[rows])
+                number = self._all.find(key)
+                some = np.flatnonzero(number < self.count)
+                if len(some):
+                    found.append((size, rows[some], number[some]))
+                if size in self._doors:
+                    on = np.flatnonzero(self._doors[size].find(key) < self._doors[size].count)
+                    rows, key = rows[on], key[on]
+                    if not len(rows):
+                        break
+            yield end, found
 
 
 @dataclass(frozen=True)
-class Stretches:
+class DistinctWords:
     """Distinct words of some texts in groups of like length, and where the texts have them."""
 
     groups: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -100,39 +128,56 @@ class Stretches:
     count: int
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray) -> Stretches:
-    """Words, lower-cased in ASCII; words of over 31 bytes are taken in parts."""
+def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> DistinctWords:
+    """Whole words, lower-cased in ASCII; each group has their numbers, letters and lengths."""
     words = hash_words(data, offsets, _LETTERS)
-    size = words.byte_end - words.byte_start
-    parts = -(-size // _STRETCH)
-    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = np.repeat(words.byte_start, parts) + part * _STRETCH
-    length = np.minimum(np.repeat(words.byte_end, parts) - start, _STRETCH)
-    hashes = np.repeat(words.hashes, parts) + mix(part.astype(np.uint64)) * (part > 0)
-    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    start, length, later = start[first], length[first], part[first] > 0
-    padded = np.append(_LOWER[data], np.zeros(_STRETCH, dtype=np.uint8))
+    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    start, length = words.byte_start[first], (words.byte_end - words.byte_start)[first]
+    bounds = [0, 6, 10, 16, 32]
+    while bounds[-1] < length.max(initial=0):
+        bounds.append(2 * bounds[-1])
+    padded = np.append(_LOWER[data], np.zeros(bounds[-1], dtype=np.uint8))
     groups = []
-    for low, high in ((0, 6), (6, 10), (10, 16), (16, _STRETCH)):
+    for low, high in zip(bounds, bounds[1:]):
         own = np.flatnonzero((length > low) & (length <= high))
         if len(own):
             letters = np.full((len(own), high + 1), _START, dtype=np.uint8)
             letters[:, 1:] = padded[start[own, None] + np.arange(high)]
             groups.append((own, letters, length[own] + 1))
-    return Stretches(groups, which, np.repeat(words.doc_of(), parts), len(first))
+    return DistinctWords(groups, which, words.doc_of(), len(first))
+
+
+def log_sums(pieces: Pieces, letters: np.ndarray, length: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Log of the probability of each row, summed over all its segmentations, by language.
+
+    Only the sums that the longest piece reaches back to are held.  Those of a long word get very
+    small, so they are scaled up together from time to time.
+    """
+    sums = np.zeros((pieces.longest + 1, len(letters), p.shape[1]))
+    sums[0] = 1
+    scale, total = np.zeros((2, *sums.shape[1:]))
+    for end, found in pieces.ending(letters):
+        now = sums[end % len(sums)]
+        now[:] = 0
+        for size, rows, number in found:
+            now[rows] += sums[(end - size) % len(sums), rows] * p[number]
+        done = length == end
+        total[done] = np.log(now[done]) + scale[done]
+        if end % 8 == 0 and (small := now < 1e-100).any():
+            sums[:, small] *= 1e100
+            scale[small] -= np.log(1e100)
+    return total
 
 
 def _forward(pieces: Pieces, letters: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, list]:
-    """Summed probability of each prefix of each row, by language, and the pieces met."""
-    sums = np.zeros((letters.shape[1] + 1, len(letters), p.shape[1]))
+    """Summed probability of each prefix of each row in one language, and the pieces met."""
+    sums = np.zeros((letters.shape[1] + 1, len(letters)))
     sums[0] = 1
     edges = []
-    for end, size, found in pieces.edges(letters):
-        some = np.flatnonzero(found < pieces.count)
-        if len(some):
-            found = found[some]
-            sums[end, some] += sums[end - size, some] * p[found]
-            edges.append((end, size, some, found))
+    for end, found in pieces.ending(letters):
+        for size, rows, number in found:
+            sums[end, rows] += sums[end - size, rows] * p[number]
+            edges.append((end, size, rows, number))
     return sums, edges
 
 
@@ -148,11 +193,10 @@ class LanguageModel:
             return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
         languages, scores, row = [], [], 0
         for _, _, data, offsets in slices(texts):
-            seen = _stretches(data, offsets)
+            seen = _distinct_words(data, offsets)
             by_word = np.zeros((seen.count, len(self.languages)))
             for own, letters, length in seen.groups:
-                sums, _ = _forward(self.pieces, letters, self.probabilities)
-                by_word[own] = np.log(np.maximum(sums[length, np.arange(len(own))], 1e-300))
+                by_word[own] = log_sums(self.pieces, letters, length, self.probabilities)
             n = len(offsets) - 1
             total = np.stack([np.bincount(seen.text, by_word[seen.which, k], n) for k in range(len(self.languages))], axis=1)
             best = total.argmax(axis=1)
@@ -173,23 +217,25 @@ def fit(texts: list[tuple[str, str]], vocabulary: list[bytes], rounds: int = ROU
     learned = []
     for language in languages:
         _, _, data, offsets = next(_whole([t for lang, t in texts if lang == language]))
-        seen = _stretches(data, offsets)
+        seen = _distinct_words(data, offsets)
         weight = np.bincount(seen.which, minlength=seen.count)
-        p = 1e-4 ** sizes.astype(float)[:, None] ** 0.5
+        p = 1e-4 ** sizes.astype(float) ** 0.5
         for _ in range(rounds):
             counts = np.full(pieces.count + 1, 0.01)
             for own, letters, length in seen.groups:
+                short = length <= FITTED_BYTES
+                own, letters, length = own[short], letters[short, :FITTED_BYTES], length[short]
                 sums, edges = _forward(pieces, letters, p)
                 rows = np.arange(len(own))
-                after = np.zeros(sums.shape[:2])
-                after[length, rows] = weight[own] / np.maximum(sums[length, rows, 0], 1e-300)
+                after = np.zeros(sums.shape)
+                after[length, rows] = weight[own] / sums[length, rows]
                 for end, size, some, found in sorted(edges, key=lambda e: -e[0]):
-                    share = p[found, 0] * after[end, some]
+                    share = p[found] * after[end, some]
                     after[end - size, some] += share
-                    counts += np.bincount(found, share * sums[end - size, some, 0], len(counts))
-            p = (counts / counts[:-1].sum())[:, None]
+                    counts += np.bincount(found, share * sums[end - size, some], len(counts))
+            p = counts / counts[:-1].sum()
         learned.append(p)
-    return LanguageModel(languages, pieces, np.concatenate(learned, axis=1) if learned else np.zeros((pieces.count + 1, 0)))
+    return LanguageModel(languages, pieces, np.stack(learned, axis=1) if learned else np.zeros((pieces.count + 1, 0)))
 
 
 def _whole(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -202,8 +248,11 @@ def training_texts(labelled: DataFrame, id_col: str, text_col: str, lang_col: st
     """At most ``per_language`` texts of each language, chosen by a hash of their ids."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    chosen = rows.where("text is not null and lang is not null").withColumn("rank", F.row_number().over(order))
-    return [tuple(r) for r in chosen.where(F.col("rank") <= per_language).select("lang", "text").collect()]
+    rows = rows.where("id is not null and text is not null and lang is not null")
+    chosen = rows.select("id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    # Only the chosen texts are fetched, one for each id.
+    ids = [r.id for r in chosen.select("id").distinct().collect()]
+    return [(r.lang, r.text) for r in rows.where(F.col("id").isin(ids)).groupBy("id").agg(F.min_by("lang", "text").alias("lang"), F.min("text").alias("text")).orderBy("id").collect()]
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "language") -> DataFrame:

@@ -3,6 +3,7 @@
 All texts, labels and chat turns are made up for the tests.
 """
 
+import math
 import random
 import zlib
 
@@ -230,3 +231,38 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert decontamination.find_benchmark(docs, none.select(F.col("doc_id").alias("item_id"), "text")).where("found.n_hit > 0").count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(empty, F.col("vec_id") % 20 == 0).count() == 0
+
+
+@pytest.mark.parametrize("element", ['<article>', '<div class="content">', "<main>"])
+def test_lists_and_tables_of_an_article_are_kept(element):
+    # A made-up page.
+    inside = ["How to bake bread", "Bread needs only a few things.", "500 g flour", "A little salt", "Mix everything well.", "Wait for an hour.", "Times",
+              "Size", "Minutes", "small", "30", "Crust", "The hard outer part of the bread.", "A fresh loaf", "Let it cool before you cut it."]
+    article = ("<h1>{}</h1><p>{}</p><ul><li>{}</li><li>{}</li></ul><ol><li>{}<li>{}</ol><table><caption>{}</caption><tr><th>{}</th><th>{}</th></tr><tr><td>{}</td><td>{}</td></tr></table>"
+               "<dl><dt>{}</dt><dd>{}</dd></dl><figure><img src=x><figcaption>{}</figcaption></figure><p>{}</p>").format(*inside)
+    page = ("<body><nav><ul><li><a href=/>Home</a></li><li><a href=/b>Contact</a></li></ul></nav>" + element + article + f"</{element[1:].split()[0].strip('>')}>"
+            '<div class="comments"><ol class="comment-list"><li>I liked this bread very much.</li><li>Mine was too hard.</li></ol></div><footer><ul><li><a href=/i>Imprint</a></li></ul></footer>')
+    found = blocks(page)
+    model = html_extraction.fit([" ".join(words(i, 30)) + "." for i in range(50)])
+    assert [b.text for b, own in zip(found, model.keep([found])[0]) if own] == inside
+
+
+def test_sums_equal_those_over_all_segmentations():
+    held = language_id.vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    pieces, chance = language_id.Pieces(held), np.random.default_rng(6).uniform(1e-6, 1e-2, (len(held) + 1, 2))
+    number = {piece: i for i, piece in enumerate(held)}
+
+    def plain(word, k):
+        """Log of the sum, from the last letter back."""
+        after = [0] * len(word) + [10**600]
+        for start in range(len(word) - 1, -1, -1):
+            after[start] = sum(int(chance[number[word[start:end]], k] * 2**80) * after[end] >> 80
+                               for end in range(start + 1, min(len(word), start + pieces.longest) + 1) if word[start:end] in number)
+        return math.log(after[0]) - 600 * math.log(10)
+
+    assert any(len(piece) > 7 for piece in held)
+    for word in ("a", "international", "правительство", "и" * 40, "donaudampfschiffahrtsgesellschaft" * 5):
+        coded = b"\x01" + word.encode()
+        letters = np.frombuffer(coded + b"zz", dtype=np.uint8)[None]
+        got = language_id.log_sums(pieces, letters, np.array([len(coded)]), chance)[0]
+        assert got == pytest.approx([plain(coded, k) for k in (0, 1)], rel=1e-9)
