@@ -115,6 +115,7 @@ class VersionedWrite:
             table = self.pending[name]
             qualified = f"{self.database}.{name}"
             wanted = list(table.partition_by)
+            drop_view(self.spark, qualified)
             if self.spark.catalog.tableExists(qualified) and self._partitions(qualified) == wanted:
                 self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{table.path}'")
                 self.spark.catalog.refreshTable(qualified)
@@ -134,6 +135,12 @@ class VersionedWrite:
         return [c.name for c in self.spark.catalog.listColumns(qualified) if c.isPartition]
 
 
+def drop_view(spark: SparkSession, qualified: str) -> None:
+    """Make room for a table where a view has its name."""
+    if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {qualified}")
+
+
 def stored_counts(spark: SparkSession, tables: list[str], database: str = WAREHOUSE_DB) -> DataFrame:
     """Rows now stored in each table, read back from the catalog."""
     parts = [

@@ -61,7 +61,8 @@ class StarLoad:
             table, df, observe=_limit_metrics(table), project=_stored(table), sort_by=sort_by
         )
 
-    def violations(self) -> list[str]:
+    def violations(self, earlier: dict[str, DataFrame] | None = None) -> list[str]:
+        """What breaks a check in the rows written, together with ``earlier`` rows of the same tables."""
         found = []
         for name, pending in self.versions.pending.items():
             for metric, count in pending.metrics.items():
@@ -69,6 +70,8 @@ class StarLoad:
                     column, rule = metric.split("|")
                     found.append(f"{name}.{column} {rule}: {count}")
         stored = {name: self.versions.read(name) for name in self.versions.pending}
+        for name, rows in (earlier or {}).items():
+            stored[name] = stored[name].unionByName(rows)
         for row in quality.all_primary_key_violations(self.spark, stored).limit(20).collect():
             found.append(f"{row.table_name} key {row.key_value!r} x{row.occurrences}")
         for row in quality.all_foreign_key_orphans(self.spark, stored).limit(20).collect():
