@@ -20,7 +20,9 @@ from larder.plans import (
     app_reports, audits, clickstream, dashboards, deliveries, marts, order_reports, orders,
     review_reports, reviews, survey, survey_reports,
 )
+from larder.plans.listings import product_listing_groups as listing_groups
 from larder.plans.orders import OrderStar
+from larder.plans.sentiment_model import train_sentiment_model
 from larder.sources.raw import SourceFolder
 
 
@@ -323,6 +325,14 @@ def reviewer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_reports.reviewer_activity(_fact_reviews(spark, source_dir))
 
 
+def product_listing_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listing_groups(_src(spark, source_dir).reviews())
+
+
+def sentiment_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    return train_sentiment_model(spark, materialise(_fact_reviews(spark, source_dir)))
+
+
 def product_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_reports.product_review_scores(_src(spark, source_dir).reviews())
 
