@@ -16,6 +16,9 @@ from larder.functions.text import present, strip
 
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# Numbers as most are written, which one cast reads exactly.
+_PLAIN = r"^[+-]?\d{1,27}(\.\d{0,10})?$"
+
 # Wide enough for any realistic amount with ten fractional digits.
 WIDE = T.DecimalType(38, 10)
 
@@ -37,7 +40,8 @@ def number(c: Column) -> Column:
     approximate = s.try_cast("double")
     large = F.when(F.abs(approximate) > 1, F.signum(approximate).cast("int") * F.lit(HUGE).cast(T.DecimalType(28, 0))).otherwise(F.lit(0))
     exact = F.when(F.lower(s).contains("e"), F.coalesce(small, cut)).otherwise(cut)
-    return F.when(s.rlike(NUMBER_PATTERN), F.coalesce(exact, large.cast(WIDE)))
+    rare = F.when(s.rlike(NUMBER_PATTERN), F.coalesce(exact, large.cast(WIDE)))
+    return F.when(s.rlike(_PLAIN), s.try_cast(WIDE)).otherwise(rare)
 
 
 def round_half_away(x: Column, scale: int) -> Column:

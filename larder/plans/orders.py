@@ -27,10 +27,11 @@ REJECT_REASONS = [
 ]
 
 
-def parsed_orders(raw: DataFrame) -> DataFrame:
+def parsed_orders(raw: DataFrame, *more: F.Column) -> DataFrame:
     """Raw order rows with missing markers nulled, times parsed and money typed.
 
-    Every order table derives from these rows, so a load can parse the source once.
+    Every order table derives from these rows, so a load can parse the source once.  Columns
+    given as ``more`` are added.
     """
     p = text.present
     money = [numbers.money(F.col(c)).alias(c) for c in schemas.MONEY_COLUMNS]
@@ -54,6 +55,7 @@ def parsed_orders(raw: DataFrame) -> DataFrame:
         p(F.col("order_ready_marked")).alias("order_ready_marked"),
         *money,
         *listing,
+        *more,
     )
 
 
@@ -86,14 +88,14 @@ def fact_orders(raw: DataFrame) -> DataFrame:
 
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """Raw rows the fact drops, with the first reason each fails."""
-    parsed = parsed_orders(raw)
+    parsed = parsed_orders(raw, F.col("order_id").alias("_raw_id"))
     reason = None
     for label, column in REJECT_REASONS:
         cond = F.col(column).isNull()
         reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
     reason = reason.when(F.col("order_placed_at").isNull(), F.lit("bad_order_time"))
     return (
-        parsed.select(L, F.col("order_id"), reason.alias("reason"))
+        parsed.select(L, F.col("_raw_id").alias("order_id"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

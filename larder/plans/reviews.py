@@ -21,21 +21,21 @@ L = schemas.LINE_NO
 REJECT_REASONS = ["missing_user", "bad_score", "missing_summary"]
 
 
-def review_time(c: F.Column) -> F.Column:
-    """Integer part of a numeric time in plain digits, else the stripped text."""
-    n = numbers.number(c)
-    whole = numbers.truncate(n).cast("decimal(38,0)").cast("string")
-    return F.when(n.isNotNull(), whole).otherwise(text.strip(text.present(c)))
+def review_time(c: F.Column, number: F.Column) -> F.Column:
+    """Integer part of a numeric time in plain digits, else the stripped text; ``number`` is what ``c`` reads as."""
+    whole = numbers.truncate(number).cast("decimal(38,0)").cast("string")
+    return F.when(number.isNotNull(), whole).otherwise(text.strip(text.present(c)))
 
 
 def typed_reviews(raw: DataFrame) -> DataFrame:
     user = text.present(F.col("user_id"))
-    return raw.select(
+    # The number is read once, in a step of its own; the time uses it several times.
+    return raw.withColumn("_time", numbers.number(F.col("time"))).select(
         L,
         F.col("review_id"),
         text.prefixed("REV_", user).alias("reviewer_id"),
         numbers.whole_number(F.col("score")).alias("score"),
-        review_time(F.col("time")).alias("time"),
+        review_time(F.col("time"), F.col("_time")).alias("time"),
         text.present(F.col("summary")).alias("summary"),
     )
 

@@ -142,17 +142,19 @@ def mart_row_counts(spark: SparkSession, source_dir: str, database: str = "dw")
     The views read stored tables, so the order, clickstream and review stars are first
     loaded from the sources (validated, side by side), the views are registered under
     ``dw_mart``, and the counts are taken through the views - the six order views in one
-    grouping-sets pass over ``v_orders_base``.
+    grouping-sets pass over ``v_orders_base``.  A load that fails makes the audit raise.
     """
     from larder.plans import loads
 
     src = SourceFolder(spark, source_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    loads.run_loads([
+    _, failures = loads.run_loads([
         ("orders", lambda: loads.orders_load_from(spark, src.orders(), database=database)),
         ("clickstream", lambda: loads.clickstream_load_from(spark, src.clickstream(), database=database)),
         ("reviews", lambda: loads.reviews_load_from(spark, src.reviews(), src.lexicon(), database=database)),
     ])
+    if failures:
+        raise RuntimeError("the views would show earlier loads, as these failed: " + " | ".join(failures))
     register_mart_views(spark, database)
 
     def view(name: str) -> DataFrame:

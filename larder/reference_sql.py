@@ -333,13 +333,13 @@ SELECT a.order_date, a.revenue,
 FROM d a ORDER BY a.order_date"""
 
 REJECTED_ORDERS_SQL = f"""WITH {_PARSED_ORDERS}
-SELECT line_no, order_id, CASE
-    WHEN order_id IS NULL THEN 'missing_order_id'
-    WHEN restaurant_id IS NULL THEN 'missing_restaurant_id'
-    WHEN customer_id IS NULL THEN 'missing_customer_id'
+SELECT p.line_no, h.order_id, CASE
+    WHEN p.order_id IS NULL THEN 'missing_order_id'
+    WHEN p.restaurant_id IS NULL THEN 'missing_restaurant_id'
+    WHEN p.customer_id IS NULL THEN 'missing_customer_id'
     ELSE 'bad_order_time' END AS reason
-FROM parsed_orders
-WHERE order_id IS NULL OR restaurant_id IS NULL OR customer_id IS NULL OR order_placed_at IS NULL"""
+FROM parsed_orders p JOIN order_history h ON h.line_no = p.line_no
+WHERE p.order_id IS NULL OR p.restaurant_id IS NULL OR p.customer_id IS NULL OR p.order_placed_at IS NULL"""
 
 RESTAURANT_NAME_CONFLICTS_SQL = f"""WITH {_PARSED_ORDERS}, {_DIM_RESTAURANT},
 names AS (SELECT restaurant_id, COUNT(DISTINCT restaurant_name) AS names FROM parsed_orders

@@ -111,3 +111,24 @@ def test_rejected_rows_are_kept_in_quarantine(spark, small_dir):
     again = sorted(tuple(r) for r in queries.rejected_orders(spark, small_dir).collect())
     stored = sorted(tuple(r) for r in spark.table("dw_quarantine.rejected_orders").collect())
     assert first == again == stored
+
+
+def test_view_counts_raise_when_a_load_fails(spark, small_dir, tmp_path):
+    from larder.plans.views import mart_row_counts
+
+    loads.orders_load(spark, small_dir)
+    src = SourceFolder(spark, small_dir)
+    # A made-up source that holds one order twice.
+    raw = src.orders().where("order_id is not null").limit(50)
+    raw.unionByName(raw.limit(1).withColumn("line_no", F.lit(10**9).cast("long"))).write.parquet(str(tmp_path / "order_history.parquet"))
+    for name in ("app_clickstream", "product_reviews", "sentiment_lexicon"):
+        src.read(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(RuntimeError, match="orders: integrity"):
+        mart_row_counts(spark, str(tmp_path))
+
+
+def test_rejected_orders_keep_the_raw_id(spark, small_dir):
+    from larder.plans.orders import rejected_orders
+
+    raw = SourceFolder(spark, small_dir).orders().limit(1).withColumn("order_id", F.lit("NA"))
+    assert [(r.order_id, r.reason) for r in rejected_orders(raw).collect()] == [("NA", "missing_order_id")]
