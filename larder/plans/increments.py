@@ -19,20 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import quality
 from larder.operators.keys import number_rows
-from larder.operators.ledger import LoadLedger
 from larder.operators.sinks import WAREHOUSE_DB, stored_counts
-from larder.plans.loads import StarLoad
+from larder.plans.loads import STARS, StarLoad
 from larder.plans.orders import OrderStar
 
 L = schemas.LINE_NO
 
-ORDER_TABLES = ["dim_restaurant", "dim_customer_orders", "dim_time", "fact_orders"]
-
-
-def order_ledger(spark: SparkSession, database: str = WAREHOUSE_DB) -> LoadLedger:
-    return LoadLedger(spark, "orders", {t: schemas.WAREHOUSE[t] for t in ORDER_TABLES}, frozenset({"dim_restaurant"}), database)
+ORDER_TABLES = STARS["orders"]
 
 
 def _merged_restaurants(stored: DataFrame, listed: DataFrame) -> DataFrame:
@@ -61,8 +55,8 @@ def load_order_export(spark: SparkSession, export: DataFrame, replace: bool = Fa
     the star anew with this export.  Keys, foreign keys and column limits are checked first, together
     with the earlier loads: a violation raises ``IntegrityError`` and changes nothing.
     """
-    ledger = order_ledger(spark, database)
-    ledger.prepare()
+    load = StarLoad(spark, "orders", database)
+    ledger = load.ledger
     last = None if replace else ledger.last_line()
     new = export if last is None else export.where(F.col(L) > last)
     final = new.agg(F.max(L)).first()[0]
@@ -71,8 +65,7 @@ def load_order_export(spark: SparkSession, export: DataFrame, replace: bool = Fa
         return stored_counts(spark, ORDER_TABLES, database)
 
     stored = {t: ledger.read(t) if not replace else spark.createDataFrame([], schemas.WAREHOUSE[t]) for t in ORDER_TABLES}
-    star, load = OrderStar(new, persist=True), StarLoad(spark, ledger.store)
-    load.versions = ledger.writer()
+    star = OrderStar(new, persist=True)
     try:
         load.write("dim_restaurant", _merged_restaurants(stored["dim_restaurant"], star.dim_restaurant()))
         load.write("dim_customer_orders", star.dim_customer_orders().join(stored["dim_customer_orders"], "customer_id", "left_anti"))
@@ -83,10 +76,5 @@ def load_order_export(spark: SparkSession, export: DataFrame, replace: bool = Fa
     # Earlier rows matter only where they share a key with new ones.
     fact = load.versions.read("fact_orders")
     keys = {"fact_orders": "order_id", "dim_customer_orders": "customer_id"}
-    problems = load.violations({t: stored[t].join(fact.select(key).distinct(), key, "left_semi") for t, key in keys.items()})
-    if problems:
-        load.versions.discard()
-        raise quality.IntegrityError("integrity checks failed, stored tables unchanged: " + "; ".join(problems[:20]))
-    ledger.commit(load.versions, final or 0, replace)
-    ledger.publish()
-    return stored_counts(spark, ORDER_TABLES, database)
+    load.require_sound({t: stored[t].join(fact.select(key).distinct(), key, "left_semi") for t, key in keys.items()})
+    return load.publish(final or 0, replace)

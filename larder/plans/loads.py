@@ -3,8 +3,8 @@
 Each load builds its tables from one read of its source, writes new versions aside
 while counting column-limit violations in the same pass, checks primary and foreign
 keys on what it wrote, and only when every check passes exports the staging CSVs and
-switches the ``dw`` tables to the new versions.  A failed check removes the new
-versions and raises, leaving the stored tables untouched.
+makes the new versions visible in all ``dw`` tables of the star at once.  A failed check
+removes the new versions and raises, leaving the stored tables untouched.
 """
 
 from __future__ import annotations
@@ -18,14 +18,31 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.operators import quality
+from larder.operators.ledger import LoadLedger
 from larder.operators.sinks import (
-    WAREHOUSE_DB, VersionedWrite, export_staging, jdbc_count, jdbc_replace, stored_counts,
+    WAREHOUSE_DB, VersionedWrite, drop_view, export_staging, jdbc_count, jdbc_replace, stored_counts,
     table_root,
 )
 from larder.plans import clickstream, reviews, survey
 from larder.plans.orders import OrderStar
 from larder.sources.raw import SourceFolder
 
+# Tables that are loaded, and become visible, together.
+STARS = {
+    "survey": ["dim_customer"],
+    "orders": ["dim_restaurant", "dim_customer_orders", "dim_time", "fact_orders"],
+    "clickstream": ["dim_user", "fact_app_events"],
+    "reviews": ["dim_reviewer", "fact_reviews"],
+}
+
+# Tables that a load writes completely even if it only adds to the others.
+REWRITTEN = frozenset({"dim_restaurant"})
+
+
+def star_ledger(spark: SparkSession, star: str, database: str = WAREHOUSE_DB) -> LoadLedger:
+    return LoadLedger(spark, star, {t: schemas.WAREHOUSE[t] for t in STARS[star]}, REWRITTEN, database)
+
+
 def _limit_metrics(table: str) -> dict[str, F.Column]:
     """Column-limit violation counters for ``table``, evaluated on wide values."""
     metrics = {}
@@ -50,11 +67,14 @@ def _stored(table: str) -> list:
 class StarLoad:
     """Write, validate and publish the tables of one star."""
 
-    def __init__(self, spark: SparkSession, database: str = WAREHOUSE_DB, staging: str | None = None):
+    def __init__(self, spark: SparkSession, star: str, database: str = WAREHOUSE_DB, staging: str | None = None):
         self.spark = spark
+        self.tables = STARS[star]
         self.database = database
         self.staging = staging
-        self.versions = VersionedWrite(spark, database)
+        self.ledger = star_ledger(spark, star, database)
+        self.ledger.prepare()
+        self.versions = self.ledger.writer()
 
     def write(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
         self.versions.write(
@@ -78,17 +98,26 @@ class StarLoad:
             found.append(f"{row.fact_table}.{row.column_name} orphan {row.key_value!r}")
         return found
 
-    def finish(self, order: list[str], exports: dict[str, list[str]] | None = None) -> DataFrame:
-        problems = self.violations()
+    def require_sound(self, earlier: dict[str, DataFrame] | None = None) -> None:
+        """Raise, and remove what was written, if a check fails."""
+        problems = self.violations(earlier)
         if problems:
             self.versions.discard()
             raise quality.IntegrityError(
                 "integrity checks failed, stored tables unchanged: " + "; ".join(problems[:20])
             )
-        for name, columns in (exports or {}).items():
+
+    def finish(self, exports: dict[str, list[str]], last_line: int = 0) -> DataFrame:
+        """Check the star, write its exports and let it replace the stored one."""
+        self.require_sound()
+        for name, columns in exports.items():
             export_staging(self.spark, name, self.versions.read(name).select(*columns), self.staging)
-        self.versions.publish(order)
-        return stored_counts(self.spark, order, self.database)
+        return self.publish(last_line, replace=True)
+
+    def publish(self, last_line: int, replace: bool) -> DataFrame:
+        self.ledger.commit(self.versions, last_line, replace)
+        self.ledger.publish()
+        return stored_counts(self.spark, self.tables, self.database)
 
 
 def _columns(table: str) -> list[str]:
@@ -96,9 +125,9 @@ def _columns(table: str) -> list[str]:
 
 
 def customer_survey_load_from(spark: SparkSession, raw: DataFrame, **kw) -> DataFrame:
-    load = StarLoad(spark, **kw)
+    load = StarLoad(spark, "survey", **kw)
     load.write("dim_customer", survey.dim_customer(raw))
-    return load.finish(["dim_customer"], {"dim_customer": _columns("dim_customer")})
+    return load.finish({"dim_customer": _columns("dim_customer")})
 
 
 def orders_load_from(spark: SparkSession, raw: DataFrame, **kw) -> DataFrame:
@@ -110,7 +139,7 @@ def orders_load_from(spark: SparkSession, raw: DataFrame, **kw) -> DataFrame:
 
 
 def _load_order_star(spark: SparkSession, star: OrderStar, **kw) -> DataFrame:
-    load = StarLoad(spark, **kw)
+    load = StarLoad(spark, "orders", **kw)
     load.write("dim_restaurant", star.dim_restaurant())
     load.write("dim_customer_orders", star.dim_customer_orders())
     load.write("dim_time", star.dim_time())
@@ -118,30 +147,29 @@ def _load_order_star(spark: SparkSession, star: OrderStar, **kw) -> DataFrame:
         "fact_orders", star.fact_wide().drop(schemas.LINE_NO),
         sort_by=["restaurant_id", "order_placed_at"],
     )
-    order = ["dim_restaurant", "dim_customer_orders", "dim_time", "fact_orders"]
-    exports = {t: _columns(t) for t in order}
+    exports = {t: _columns(t) for t in load.tables}
     exports["dim_time"] = [c for c in _columns("dim_time") if c != "time_key"]
-    return load.finish(order, exports)
+    # Later exports can be added to this star.
+    return load.finish(exports, star.parsed.agg(F.max(schemas.LINE_NO)).first()[0] or 0)
 
 
 def clickstream_load_from(spark: SparkSession, raw: DataFrame, **kw) -> DataFrame:
     users = clickstream.build_users(raw)
-    load = StarLoad(spark, **kw)
+    load = StarLoad(spark, "clickstream", **kw)
     load.write("dim_user", users.table())
     load.write(
         "fact_app_events",
         clickstream.fact_app_events_wide(raw, users).drop(schemas.LINE_NO),
     )
-    order = ["dim_user", "fact_app_events"]
-    return load.finish(order, {t: _columns(t) for t in order})
+    return load.finish({t: _columns(t) for t in load.tables})
 
 
 def reviews_load_from(spark: SparkSession, raw: DataFrame, lexicon: DataFrame, **kw) -> DataFrame:
     star = reviews.ReviewStar(raw, lexicon)
-    load = StarLoad(spark, **kw)
+    load = StarLoad(spark, "reviews", **kw)
     load.write("dim_reviewer", star.dim_reviewer())
     load.write("fact_reviews", star.fact())
-    return load.finish(["dim_reviewer", "fact_reviews"], {"fact_reviews": _columns("fact_reviews")})
+    return load.finish({"fact_reviews": _columns("fact_reviews")})
 
 
 def customer_survey_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,6 +384,7 @@ def create_warehouse_tables(
     for name, schema in schemas.WAREHOUSE.items():
         qualified = f"{database}.{name}"
         if replace:
+            drop_view(spark, qualified)
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         if not spark.catalog.tableExists(qualified):
             path = f"{root}/{name}/v-{run_token()}"

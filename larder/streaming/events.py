@@ -27,6 +27,7 @@ from larder import schemas
 from larder.functions import text, times
 from larder.operators.keys import number_rows
 from larder.operators.lookup import lookup, materialise
+from larder.operators.sinks import drop_view
 from larder.plans import clickstream
 from larder.session import run_token
 
@@ -209,6 +210,7 @@ def register_stream_tables(spark: SparkSession, tables: StreamTables, database:
     """Point ``dw.dim_user`` and ``dw.fact_app_events`` at the streamed folders."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, folder in (("dim_user", tables.dim_user), ("fact_app_events", tables.fact_app_events)):
+        drop_view(spark, f"{database}.{name}")
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.sql(
             f"CREATE TABLE {database}.{name} USING parquet "

@@ -132,3 +132,28 @@ def test_rejected_orders_keep_the_raw_id(spark, small_dir):
 
     raw = SourceFolder(spark, small_dir).orders().limit(1).withColumn("order_id", F.lit("NA"))
     assert [(r.order_id, r.reason) for r in rejected_orders(raw).collect()] == [("NA", "missing_order_id")]
+
+
+@pytest.mark.parametrize("step", ["ADD PARTITION", "insertInto"])
+def test_a_stopped_load_leaves_the_whole_earlier_star(spark, small_dir, monkeypatch, step):
+    raw = SourceFolder(spark, small_dir).orders()
+    loads.orders_load_from(spark, raw.where("line_no <= 200"))
+    before = {t: stored(spark, t) for t in loads.STARS["orders"]}
+    run, done = type(spark).sql, []
+
+    def stopped(self, query, *args, **kw):
+        done.append(step in query)
+        if sum(done) == 3:
+            raise ZeroDivisionError
+        return run(self, query, *args, **kw)
+
+    if step == "insertInto":
+        monkeypatch.setattr(type(raw.write), "insertInto", lambda *args, **kw: 1 / 0)
+    else:
+        monkeypatch.setattr(type(spark), "sql", stopped)
+    with pytest.raises(ZeroDivisionError):
+        loads.orders_load_from(spark, raw)
+    monkeypatch.undo()
+    assert {t: stored(spark, t) for t in before} == before
+    loads.orders_load_from(spark, raw)
+    assert len(stored(spark, "fact_orders")) > len(before["fact_orders"])
