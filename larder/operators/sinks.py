@@ -53,6 +53,7 @@ class VersionedWrite:
     database: str = WAREHOUSE_DB
     root: str | None = None
     token: str = field(default_factory=run_token)
+    prefix: str = "v-"
     pending: dict[str, PendingTable] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -73,7 +74,7 @@ class VersionedWrite:
         ``observe`` metrics are computed on ``df`` during the same pass, before
         ``project`` (typically the narrowing to stored types) is applied.
         """
-        path = f"{self.root}/{name}/v-{self.token}"
+        path = f"{self.root}/{name}/{self.prefix}{self.token}"
         out = df
         obs = None
         if observe:

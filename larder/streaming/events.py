@@ -10,15 +10,14 @@ their progress in a checkpoint, so a stop and restart neither loses nor repeats
 * ``start_clickstream_load`` appends each micro-batch's events to the event fact and
   adds newly seen users to the user dimension.  Batches arrive in ``line_no`` order, so
   a new user's number - the users stored so far plus its first-appearance rank within
-  the batch - matches numbering by first appearance over the whole stream.  Each batch
-  writes to folders named after its batch id; a batch whose output is complete is
-  skipped when replayed, so nothing is added twice and nothing is deleted.
+  the batch - matches numbering by first appearance over the whole stream.  Users are
+  stored in buckets by a hash of their id, and a batch reads only the buckets of its own
+  users.  One entry in a ledger makes a batch count in both warehouse tables at once; a
+  batch that has its entry is skipped when replayed, so nothing is added twice.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,12 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from larder import schemas
 from larder.functions import text, times
 from larder.operators.keys import number_rows
+from larder.operators.ledger import LoadLedger
 from larder.operators.lookup import lookup, materialise
-from larder.operators.sinks import drop_view
+from larder.operators.sinks import WAREHOUSE_DB
 from larder.plans import clickstream
-from larder.session import run_token
 
-BATCH_DIR = "batch-"
+# Parts that stored users are dealt to; each batch with new users writes one file per part at most.
+USER_BUCKETS = 64
 
 
 def read_clickstream_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -87,137 +87,76 @@ def current_event_counts(spark: SparkSession, result_path: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class StreamTables:
-    """Folders of the streamed user dimension and event fact."""
-
-    root: str
-
-    @property
-    def dim_user(self) -> str:
-        return f"{self.root}/dim_user"
-
-    @property
-    def fact_app_events(self) -> str:
-        return f"{self.root}/fact_app_events"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
-def complete_batches(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Batch folders under ``folder`` whose write finished (``_SUCCESS``), by batch id."""
-    if not _folder_exists(spark, folder):
-        return {}
-    p, fs = _fs(spark, folder)
-    found: dict[int, str] = {}
-    for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(BATCH_DIR)):
-            continue
-        path = status.getPath().toString()
-        done, done_fs = _fs(spark, f"{path}/_SUCCESS")
-        if done_fs.exists(done):
-            found.setdefault(int(name[len(BATCH_DIR):].split("-")[0]), path)
-    return found
+def clickstream_ledger(spark: SparkSession, stream: str, database: str = WAREHOUSE_DB) -> LoadLedger:
+    """The users and events that the stream named ``stream`` has stored.
 
-
-def _read_batches(spark: SparkSession, folder: str, schema, before: int) -> DataFrame:
-    """Rows of the completed batches below ``before``."""
-    paths = [p for b, p in complete_batches(spark, folder).items() if b < before]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
-
-
-def _fresh_folder(spark: SparkSession, folder: str, batch_id: int) -> str:
-    """Where a batch writes: its own folder, or a new one beside an unfinished attempt."""
-    path = f"{folder}/{BATCH_DIR}{batch_id}"
-    return path if not _folder_exists(spark, path) else f"{path}-{run_token()}"
+    A name belongs to one checkpoint, as batches are told apart by their numbers.
+    """
+    tables = {t: schemas.WAREHOUSE[t] for t in ("dim_user", "fact_app_events")}
+    ledger = LoadLedger(spark, "clickstream", tables, database=database, split={"dim_user": "bucket"}, area=f"stream_{stream}")
+    ledger.prepare()
+    return ledger
+
+
+def _batch_users(ledger: LoadLedger, batch: DataFrame) -> DataFrame:
+    """Each user of a batch with its first and last line, its rows, and its key if it is stored."""
+    line = F.col(schemas.LINE_NO)
+    users = materialise(
+        batch.groupBy(text.present(F.col("user_id")).alias("user_id"))
+        .agg(F.min(line).alias("_first"), F.max(line).alias("_last"), F.count(F.lit(1)).alias("_rows"))
+        .withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)))
+    )
+    buckets = [r[0] for r in users.select("bucket").distinct().collect()]
+    stored = ledger.read("dim_user", buckets).select(F.col("user_id").alias("_seen"), "user_sk")
+    return materialise(users.join(stored, F.col("user_id").eqNullSafe(F.col("_seen")), "left").drop("_seen"))
 
 
-def load_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch: new users first, then the batch's events.
+def load_batch(ledger: LoadLedger, batch: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch: its new users and its events, visible in the warehouse together.
 
-    A batch whose events were already written completely is skipped, so a replay after
-    a failure adds nothing twice; an unfinished earlier attempt is left aside and the
-    batch is written again to a fresh folder.  Nothing is deleted.
+    A batch that the ledger lists is skipped.  What an unfinished attempt wrote is never
+    read, and the batch is written again beside it.
     """
-    if batch_id in complete_batches(spark, tables.fact_app_events):
+    name = f"batch-{batch_id}-"
+    if ledger.holds(name):
         return
-    users_done = complete_batches(spark, tables.dim_user)
-    if batch_id not in users_done:
-        users_seen = _read_batches(spark, tables.dim_user, schemas.DIM_USER, before=batch_id)
-        known = users_seen.count()
-        keyed = batch.withColumn("user_id", text.present(F.col("user_id")))
-        firsts = keyed.groupBy("user_id").agg(F.min(schemas.LINE_NO).alias("_first"))
-        fresh = firsts.join(
-            users_seen.select(F.col("user_id").alias("_seen")),
-            firsts["user_id"].eqNullSafe(F.col("_seen")),
-            "left_anti",
-        )
-        numbered = number_rows(fresh, "_first", "_n", start=known + 1).frame
-        numbered.select(
-            F.concat(F.lit("CLK_U"), F.col("_n").cast("string")).alias("user_sk"), "user_id"
-        ).write.mode("errorifexists").parquet(_fresh_folder(spark, tables.dim_user, batch_id))
-
-    # Keys of this batch's users, weighted by their rows in the batch, so the event
-    # lookup can broadcast them or split off users with a large share of the batch.
-    all_users = _read_batches(spark, tables.dim_user, schemas.DIM_USER, before=batch_id + 1)
-    weights = batch.groupBy(text.present(F.col("user_id")).alias("user_id")).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    keys = materialise(
-        weights.join(
-            all_users.select(F.col("user_id").alias("_seen"), "user_sk"),
-            weights["user_id"].eqNullSafe(F.col("_seen")),
-            "inner",
-        ).select(F.col("user_id").alias("_uid"), "user_sk", "_rows")
-    )
-    events = clickstream.typed_events(batch)
+    users = _batch_users(ledger, batch)
+    stored = ledger.read("dim_user").count()
+    new = number_rows(users.where("user_sk is null").drop("user_sk"), "_first", "_n", start=stored + 1).frame
+    new = new.withColumn("user_sk", F.concat(F.lit("CLK_U"), F.col("_n").cast("string")))
+    written = ledger.writer(name)
+    written.write("dim_user", new.select("user_sk", "user_id", "bucket").repartition("bucket"), partition_by=["bucket"])
+
+    # Keys weighted by their rows in the batch, so the event lookup can broadcast them or
+    # split off users with a large share of the batch.
+    columns = [F.col("user_id").alias("_uid"), "user_sk", "_rows"]
+    keys = materialise(users.where("user_sk is not null").select(*columns).unionByName(new.select(*columns)))
     fact = lookup(
-        events, keys, [("user_id", "_uid")], ["user_sk"], how="left", weight_col="_rows",
-        rows=keys.count(), null_safe=True,
-    ).select(*schemas.FACT_APP_EVENTS.fieldNames())
-    fact.write.mode("errorifexists").parquet(_fresh_folder(spark, tables.fact_app_events, batch_id))
+        clickstream.typed_events(batch), keys, [("user_id", "_uid")], ["user_sk"], how="left",
+        weight_col="_rows", rows=keys.count(), null_safe=True,
+    )
+    written.write("fact_app_events", fact.select(*schemas.FACT_APP_EVENTS.fieldNames()))
+    ledger.commit(written, users.agg(F.max("_last")).first()[0])
+    ledger.publish()
 
 
 def start_clickstream_load(
     spark: SparkSession,
     source: str,
-    tables: StreamTables,
+    ledger: LoadLedger,
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the load of users and events; ``dw`` shows them from the first batch on."""
     stream = read_clickstream_stream(spark, source, files_per_batch)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: load_batch(spark, tables, batch, batch_id)
+        lambda batch, batch_id: load_batch(ledger, batch, batch_id)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def register_stream_tables(spark: SparkSession, tables: StreamTables, database: str = "dw") -> None:
-    """Point ``dw.dim_user`` and ``dw.fact_app_events`` at the streamed folders."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, folder in (("dim_user", tables.dim_user), ("fact_app_events", tables.fact_app_events)):
-        drop_view(spark, f"{database}.{name}")
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(
-            f"CREATE TABLE {database}.{name} USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true', pathGlobFilter '*.parquet') LOCATION '{folder}'"
-        )
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
