@@ -79,10 +79,15 @@ def top_products_purchased(events: DataFrame, k: int = 20) -> DataFrame:
 
 def user_activity(events: DataFrame, users: UserDimension) -> DataFrame:
     """Per-user activity, aggregated by raw id first, then labelled with ``user_sk``."""
-    per_user = dated(events).groupBy("user_id").agg(
+    # Distinct counts copy their input rows, so events are summed up per session and day first.
+    per_day = dated(events).groupBy("user_id", "sessionid", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("sessionid").alias("sessions"),
         F.count_if(F.col("event_name") == F.lit(PURCHASE)).alias("purchases"),
+    )
+    per_user = per_day.groupBy("user_id").agg(
+        F.sum("events").alias("events"),
+        F.count_distinct("sessionid").alias("sessions"),
+        F.sum("purchases").alias("purchases"),
         F.count_distinct("event_date").alias("active_days"),
     )
     dim = users.frame.select("user_sk", F.col("user_id").alias("_uid"))
