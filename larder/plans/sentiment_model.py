@@ -50,9 +50,16 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[words, pairs, *hashed, features, model])
 
 
-def fit(examples: DataFrame) -> PipelineModel | None:
-    """A model, or none if the examples lack one of the two kinds."""
-    return _pipeline().fit(examples) if examples.select("label").distinct().count() == 2 else None
+def fit(examples: DataFrame, path: str) -> PipelineModel | None:
+    """A model, saved in the new folder ``path``, or none if the examples lack one of the two kinds.
+
+    It is read back from there: a model fresh from fitting holds its session, and tasks that score with it
+    could not be sent out once the session has observed a metric.
+    """
+    if examples.select("label").distinct().count() < 2:
+        return None
+    _pipeline().fit(examples).save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel | None, summaries: DataFrame) -> DataFrame:
@@ -87,8 +94,9 @@ def train_sentiment_model(spark: SparkSession, fact: DataFrame, path: str | None
     """Train on ``fact_reviews`` rows, save the model and judge every distinct summary.
 
     Returns ``summary`` and ``positive_probability`` by a model that has not seen the summary; null if the
-    rows to learn from lack favourable or unfavourable ones.  The model (``model``) and its quality on unseen
-    summaries beside that of the word list (``quality``) are stored below ``path``, a new folder.
+    rows to learn from lack favourable or unfavourable ones.  The model (``model``), those that judged the folds
+    (``folds``) and its quality on unseen summaries beside that of the word list (``quality``) are stored below
+    ``path``, a new folder.
     """
     path = path or f"{warehouse_dir(spark)}/models/review-sentiment-{run_token()}"
     fold = F.pmod(F.xxhash64("summary"), F.lit(FOLDS)).alias("fold")
@@ -96,12 +104,10 @@ def train_sentiment_model(spark: SparkSession, fact: DataFrame, path: str | None
     examples = _examples(counts).persist()
     try:
         scored = materialise(reduce(DataFrame.unionByName, [
-            score(fit(examples.where(F.col("fold") != k)), counts.where(F.col("fold") == k)) for k in range(FOLDS)]))
-        model = fit(examples)
+            score(fit(examples.where(F.col("fold") != k), f"{path}/folds/{k}"), counts.where(F.col("fold") == k)) for k in range(FOLDS)]))
+        fit(examples, f"{path}/model")
     finally:
         examples.unpersist()
-    if model is not None:
-        model.save(f"{path}/model")
     by_words = fact.where("summary is not null").groupBy("summary").agg(F.max("sentiment_score").alias("sentiment_score"))
     row = (separation(scored, "positive_probability"), separation(counts.join(by_words, "summary"), "sentiment_score"))
     spark.createDataFrame([row], "model_separation double, word_list_separation double").coalesce(1).write.parquet(f"{path}/quality")

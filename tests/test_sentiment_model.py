@@ -4,9 +4,10 @@ import random
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from larder.plans.sentiment_model import score, separation, train_sentiment_model
+from larder.plans.sentiment_model import fit, score, separation, train_sentiment_model
 
 FACT = "reviewer_id string, score int, time string, summary string, sentiment_score double"
 
@@ -48,6 +49,14 @@ def test_the_saved_model_scores_new_summaries(spark, trained):
     assert great > 0.8 > 0.2 > awful
 
 
+def test_a_session_that_observed_metrics_can_score(spark, tmp_path):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    examples = spark.createDataFrame([("great tea", 1.0, 1.0), ("awful tea", 0.0, 1.0)], "summary string, label double, weight double")
+    found = {r.summary: r.positive_probability for r in score(fit(examples, str(tmp_path / "model")), examples).collect()}
+    assert seen.get == {"rows": 3} and found["great tea"] > found["awful tea"]
+
+
 def test_one_kind_of_review_teaches_nothing(spark, tmp_path):
     fact = spark.createDataFrame([r for r in reviews() if r[1] > 2][:20], FACT)
     assert {r.positive_probability for r in train_sentiment_model(spark, fact, str(tmp_path / "none")).collect()} == {None}
