@@ -65,7 +65,8 @@ def load_order_export(spark: SparkSession, export: DataFrame, replace: bool = Fa
         return stored_counts(spark, ORDER_TABLES, database)
 
     stored = {t: ledger.read(t) if not replace else spark.createDataFrame([], schemas.WAREHOUSE[t]) for t in ORDER_TABLES}
-    star = OrderStar(new, persist=True)
+    # An export often lies in a few splits of a larger source; all task slots should share the parsing.
+    star = OrderStar(new.repartition(L), persist=True)
     try:
         load.write("dim_restaurant", _merged_restaurants(stored["dim_restaurant"], star.dim_restaurant()))
         load.write("dim_customer_orders", star.dim_customer_orders().join(stored["dim_customer_orders"], "customer_id", "left_anti"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder import queries, schemas
 from larder.operators.ledger import LoadLedger
 from larder.operators.quality import IntegrityError
-from larder.plans import loads
+from larder.plans import increments, loads
 from larder.plans.increments import ORDER_TABLES, load_order_export
 from larder.sources.raw import SourceFolder
 
@@ -15,7 +15,9 @@ DB = "dw_increments"
 
 @pytest.fixture(scope="module")
 def raw(spark, small_dir):
-    return SourceFolder(spark, small_dir).orders().cache()
+    rows = SourceFolder(spark, small_dir).orders().cache()
+    yield rows
+    rows.unpersist()
 
 
 def rows(df):
@@ -40,6 +42,23 @@ def test_cuts_never_matter(spark, small_dir, raw, cuts):
     assert spark.table(f"{DB}.fact_orders").schema == schemas.FACT_ORDERS
 
 
+def test_all_task_slots_parse_an_export(spark, raw, monkeypatch):
+    found = []
+
+    class Watched(increments.OrderStar):
+        def __init__(self, rows, persist=False):
+            found.append(rows.select(F.spark_partition_id()).distinct().count())
+            super().__init__(rows, persist)
+
+    monkeypatch.setattr(increments, "OrderStar", Watched)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        load_order_export(spark, part(raw, 0, 200).coalesce(1), replace=True, database=DB)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found == [4]
+
+
 def test_loading_again_changes_nothing(spark, raw):
     load_order_export(spark, part(raw, 0, 300), replace=True, database=DB)
     before = stored(spark)

@@ -142,7 +142,7 @@ def test_a_stopped_load_leaves_the_whole_earlier_star(spark, small_dir, monkeypa
     run, done = type(spark).sql, []
 
     def stopped(self, query, *args, **kw):
-        done.append(step in query)
+        done.append(step in query.replace("IF NOT EXISTS ", ""))
         if sum(done) == 3:
             raise ZeroDivisionError
         return run(self, query, *args, **kw)
