@@ -2,13 +2,15 @@
 
 A labelled good text is preferred to a labelled bad one.  The model gives each text a strength,
 linear in features of its characters, such that the difference of two strengths is the log-odds of
-the first being preferred; logistic loss on feature differences fits it.  Strengths are then
+the first being preferred; logistic loss on all pairs of a good and a bad text fits it.  Strengths are then
 mapped to the probability of the label 1, and a text is rejected where its score lies below a
 cut-off, given as a number or as a quantile of labelled scores.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +19,17 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from larder.llm.columns import with_text_column
+from larder.llm.storage import keep
 from larder.llm.words import WHITE_SPACE, alphabet, hash_words, slices
+from larder.operators.keys import number_rows
 
-# Labelled texts the model is fitted on, and preference pairs drawn from them.
-TRAINING_TEXTS = 5000
-PAIRS = 30_000
+# The scale on which strengths are summed up while fitting, in log-odds around the mean text's.
+STEP, STEPS = 1 / 16, 512
+_SCALE = np.arange(-STEPS, STEPS + 1) * STEP
+
+# Most rounds of Newton's method, and the weight of the squared weights beside the mean loss of a pair.
+ROUNDS = 15
+PENALTY = 1 / 30_000
 
 CUT_OFF = 0.3
 
@@ -58,14 +66,8 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 15) -> np.ndarray:
-    """Newton's method for logistic regression."""
-    w = np.zeros(x.shape[1])
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
-        w -= np.linalg.solve(curve, x.T @ (p - y) + penalty * w)
-    return w
+def _probability(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 @dataclass(frozen=True)
@@ -75,46 +77,118 @@ class QualityModel:
     base: float
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights * self.slope + self.base, -30, 30)))
+        return _probability(x @ self.weights * self.slope + self.base)
+
+
+def _total(described: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``add(x, good)`` over all labelled texts; tasks send one array each, summed up on the executors."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column(0).flatten().to_numpy().reshape(-1, _FEATURES).astype(float)
+                part = add(x, batch.column(1).to_numpy())
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    arrays = described.select("x", "label").mapInArrow(parts, "part binary").rdd.map(lambda r: np.frombuffer(r.part))
+    return arrays.treeAggregate(np.zeros(1), lambda a, b: a + b, lambda a, b: a + b)
+
+
+def _step(x: np.ndarray, weights: np.ndarray, middle: float) -> np.ndarray:
+    """The step of the scale of strengths that each text stands on."""
+    return np.clip(np.rint((x @ weights - middle) / STEP), -STEPS, STEPS).astype(int) + STEPS
+
 
+def _by_strength(described: DataFrame, weights: np.ndarray, middle: float) -> np.ndarray:
+    """Per label and step of strength: the sum of its texts' features and, last, their number."""
+    def add(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+        place = (label == 1) * len(_SCALE) + _step(x, weights, middle)
+        order = np.argsort(place, kind="stable")
+        found, first = np.unique(place[order], return_index=True)
+        out = np.zeros((2 * len(_SCALE), _FEATURES + 1))
+        out[found] = np.add.reduceat(np.concatenate([x, np.ones((len(x), 1))], axis=1)[order], first)
+        return out.ravel()
 
-def fit(x: np.ndarray, good: np.ndarray, seed: int = 0) -> QualityModel:
-    """Learn from feature rows and whether each text is good.
+    return (_total(described, add) + np.zeros(2 * len(_SCALE) * (_FEATURES + 1))).reshape(2, len(_SCALE), _FEATURES + 1)
 
+
+def _calibrate(good: np.ndarray, bad: np.ndarray) -> tuple[float, float]:
+    """Slope and base that turn strengths into the log-odds of the label 1, from the texts on each step."""
+    x, w = np.stack([_SCALE, np.ones(len(_SCALE))], axis=1), np.zeros(2)
+    for _ in range(ROUNDS):
+        p = _probability(x @ w)
+        curve = (x * ((good + bad) * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
+        w -= np.linalg.solve(curve, x.T @ ((good + bad) * p - good) + 0.01 * w)
+    return float(w[0]), float(w[1])
+
+
+def fit(described: DataFrame) -> QualityModel:
+    """Learn from all pairs of a good and a bad text among rows with features ``x`` and a ``label``.
+
+    Newton's method.  A text's part in the loss depends on its strength and on how many texts of the other
+    kind have which strength, so each round sums up texts by small steps of strength instead of forming pairs.
     With labels of one kind only there is no preference, and every text gets their share.
     """
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(x.shape[1]), 0.0, 3.0 if good.all() else -3.0)
-    random = np.random.default_rng(seed)
-    better, worse = random.choice(np.flatnonzero(good), PAIRS), random.choice(np.flatnonzero(~good), PAIRS)
-    difference = x[better] - x[worse]
-    sign = np.where(np.arange(PAIRS) % 2, 1.0, -1.0)
-    weights = _logistic(difference * sign[:, None], (sign > 0).astype(float), penalty=1.0)
-    strength = x @ weights
-    slope, base = _logistic(np.stack([strength, np.ones(len(x))], axis=1), good.astype(float), penalty=0.01)
-    return QualityModel(weights, slope, base)
+    weights, middle = np.zeros(_FEATURES), 0.0
+    sums = _by_strength(described, weights, middle)
+    bad, good = sums[:, :, -1]
+    if not good.any() or not bad.any():
+        return QualityModel(weights, 0.0, -3.0 if bad.any() else 3.0)
+    pairs, mean = good.sum() * bad.sum(), sums[:, :, :-1].sum(axis=(0, 1)) / sums[:, :, -1].sum()
+    wrong = _probability(_SCALE[None, :] - _SCALE[:, None])
+    curve = wrong * (1 - wrong)
+    for _ in range(ROUNDS):
+        (bad_x, good_x), (bad, good) = sums[:, :, :-1], sums[:, :, -1]
+        slope = (good @ wrong @ bad_x - (wrong @ bad) @ good_x) / pairs
+        share = np.stack([good @ curve, curve @ bad]) / pairs
+
+        def add(x: np.ndarray, label: np.ndarray, weights=weights, middle=middle, share=share) -> np.ndarray:
+            return ((x * share[(label == 1).astype(int), _step(x, weights, middle)][:, None]).T @ x).ravel()
+
+        across = good_x.T @ curve @ bad_x / pairs
+        bend = _total(described, add).reshape(_FEATURES, _FEATURES) - across - across.T
+        change = np.linalg.solve(bend + PENALTY * np.eye(_FEATURES), slope + PENALTY * weights)
+        # Sums of different order differ in their last digits.
+        weights = np.round(weights - change, 6)
+        middle = float(mean @ weights)
+        sums = _by_strength(described, weights, middle)
+        if np.abs(change).max() < 0.01:
+            break
+    bad, good = sums[:, :, -1]
+    slope, base = _calibrate(good, bad)
+    return QualityModel(weights, slope, base - slope * middle)
 
 
 def fit_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "quality", most: int = TRAINING_TEXTS) -> tuple[QualityModel, np.ndarray, float]:
-    """Fit on at most ``most`` labelled texts, chosen by a hash of their ids.
+                 label_col: str = "quality") -> tuple[QualityModel, DataFrame, float]:
+    """Fit on all labelled texts.
 
-    Also returns their scores and the share of bad ones among them.  Labels are 0 or 1; rows whose id or label is null don't count.
+    Also returns their scores (``score``) and the share of bad ones among them.  Labels are 0 or 1; rows whose id or label is null don't count.
     """
-    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).na.drop()
-              .orderBy(F.xxhash64("id"), "id").limit(most))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).na.drop()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Features are smaller than texts, so they are what a join moves.
     described = with_text_column(texts, "x", ArrayType(FloatType()), "text", lambda t: pa.array(list(features(t).astype(np.float32)), pa.list_(pa.float32())))
-    rows = sorted(described.select("id", "label", "x").collect())
-    x = np.array([r.x for r in rows], dtype=float).reshape(len(rows), _FEATURES)
-    good = np.array([r.label == 1 for r in rows], dtype=bool)
-    model = fit(x, good)
-    return model, model.score(x), float((~good).sum() / max(1, len(good)))
+    described = keep(described.drop("text").join(known, "id").select("x", "label"))
+    model = fit(described)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy().reshape(-1, _FEATURES).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(model.score(x), pa.float64())], ["score"])
+
+    bad = described.agg(F.avg((F.col("label") != 1).cast("double"))).first()[0]
+    return model, described.select("x").mapInArrow(score, "score double"), bad or 0.0
 
 
-def quantile_cut_off(scores: np.ndarray, rejected: float) -> float:
+def quantile_cut_off(scores: DataFrame, rejected: float) -> float:
     """The score below which the share ``rejected`` of the labelled texts lies; 0 without any."""
-    return float(np.quantile(scores, rejected, method="midpoint")) if len(scores) else 0.0
+    ranked = number_rows(scores, "score", "rank", start=0)
+    place = rejected * (ranked.rows - 1)
+    around = ranked.frame.where(F.col("rank").isin(math.floor(place), math.ceil(place)))
+    return around.agg(F.avg("score")).first()[0] or 0.0
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", name: str = "score") -> DataFrame:

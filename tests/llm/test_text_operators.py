@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,8 +167,6 @@ def test_languages_are_told_apart():
     make = lambda parts: " ".join("".join(pick.choices(parts, k=3)) for _ in range(40))
     parts = {"aa": ["the", "ing", "on"], "bb": ["sch", "ung", "ein"]}
     model = language_id.fit([(lang, make(p)) for lang, p in parts.items() for _ in range(20)], language_id.vocabulary(tokenizer_file("piece_bpe_32k.model")))
-    import pyarrow as pa
-
     found = model.predict(pa.array([make(parts["aa"]), make(parts["bb"]), None, "12 — 3", ""])).to_pylist()
     assert [f["lang"] for f in found] == ["aa", "bb", "und", "und", "und"]
     assert language_id.fit([], [b"a"]).predict(pa.array(["text"])).to_pylist() == [{"lang": "und", "score": 0.0}]
@@ -183,6 +182,25 @@ def test_quality_follows_the_labels(spark):
     assert all((got[i] >= cut) == (i < 60) for i in range(90)) and got[90] == got[91]
 
 
+def test_quality_learns_from_every_label(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("some text "), "id", F.when(F.col("id") % 3 == 0, " $$").otherwise(".")).alias("text"))
+    model, scores, share = quality.fit_labelled(docs, docs.select("doc_id", F.when(F.col("doc_id") % 3 == 0, 0).otherwise(1).alias("quality")))
+    assert scores.count() == 6000 and share == pytest.approx(1 / 3)
+    found = sorted(r.score for r in scores.collect())
+    assert quality.quantile_cut_off(scores, share) == pytest.approx((found[1999] + found[2000]) / 2)
+
+
+def test_quality_weights_fit_all_pairs(spark):
+    pick = np.random.default_rng(3)
+    x = pick.random((60, len(quality.features(pa.array(["a"]))[0]))).astype(np.float32)
+    good = x[:, 0] + pick.random(60) > 1
+    model = quality.fit(spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, good)], "x array<float>, label int"))
+    pairs = (x[good][:, None] - x[~good][None, :]).reshape(-1, x.shape[1]).astype(float)
+    loss = lambda w: np.logaddexp(0, -pairs @ w).mean() + quality.PENALTY / 2 * w @ w
+    step = lambda w: -(pairs / (1 + np.exp(pairs @ w))[:, None]).mean(axis=0) + quality.PENALTY * w
+    assert np.abs(step(model.weights)).max() < 1e-3 and loss(model.weights) < loss(np.zeros(x.shape[1])) / 10
+
+
 def test_article_is_extracted():
     model = html_extraction.fit([" ".join(words(i, 30)) + "." for i in range(50)])
     page = ("<html><head><title>t</title></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav><script>x='</p>'</script><article><h1>Head &amp; line</h1>"
