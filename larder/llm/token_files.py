@@ -40,8 +40,14 @@ ROW_IDS = 1_000_000
 ROWS = "shard int, ids_before long, doc_ids array<long>, lengths array<long>, block binary"
 
 
+# Bits of each value that fits into 16.
+_SHORT = np.frexp(np.arange(2**16, dtype=np.float64))[1].astype(np.uint8)
+
+
 def _bits(values: np.ndarray) -> np.ndarray:
     """Bits that each value needs."""
+    if values.max(initial=0) < len(_SHORT):
+        return _SHORT[values]
     high = values >> np.uint64(32)
     return np.where(high > 0, 32 + np.frexp(high.astype(np.float64))[1], np.frexp(values.astype(np.float64))[1]).astype(np.uint8)
 
@@ -61,7 +67,7 @@ def _selectors(values: np.ndarray) -> np.ndarray:
             step = min(size, count - size)
             most = np.maximum(most[: len(most) - step], most[step:])
             size += step
-        best[: len(most)][(most <= BITS[selector]) & (left[: len(most)] >= count)] = selector
+        np.putmask(best[: len(most)], (most <= BITS[selector]) & (left[: len(most)] >= count), selector)
     return best
 
 
@@ -70,24 +76,25 @@ def encode_block(values: np.ndarray) -> bytes:
     best = _selectors(values)
     at = np.arange(0, len(values), LANE)
     stop = np.minimum(at + LANE, len(values))
-    lane, starts, lanes = np.arange(len(at)), [], []
+    begins = np.zeros(len(values), dtype=bool)
     while len(at):
-        starts.append(at)
-        lanes.append(lane)
+        begins[at] = True
         at = at + COUNTS[best[at]]
         going = at < stop
-        at, stop, lane = at[going], stop[going], lane[going]
-    starts = np.sort(np.concatenate(starts)) if starts else np.zeros(0, np.int64)
+        at, stop = at[going], stop[going]
+    starts = np.flatnonzero(begins)
     first = np.searchsorted(starts, np.arange(0, len(values), LANE))
     chosen = best[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     escapes = values[starts[chosen == ESCAPE]]
     words[chosen == ESCAPE] |= np.arange(len(escapes), dtype=np.uint64)
-    for selector in np.unique(chosen):
+    for selector in np.flatnonzero(np.bincount(chosen)):
         if selector != ESCAPE and BITS[selector]:
             own = np.flatnonzero(chosen == selector)
+            at, packed = starts[own], words[own]
             for k in range(COUNTS[selector]):
-                words[own] |= values[starts[own] + k] << np.uint64(k * BITS[selector])
+                packed |= values[at + k] << np.uint64(k * BITS[selector])
+            words[own] = packed
     head = np.array([len(values), len(words), len(first), len(escapes)], dtype="<u4")
     return b"".join([head.tobytes(), first.astype("<u4").tobytes(), words.astype("<u8").tobytes(), escapes.astype("<u8").tobytes()])
 
@@ -100,14 +107,15 @@ def decode_block(block: bytes) -> np.ndarray:
     counts = COUNTS[selectors]
     starts = np.cumsum(counts) - counts
     values = np.zeros(int(n), dtype=np.uint64)
-    for selector in np.unique(selectors):
+    for selector in np.flatnonzero(np.bincount(selectors)):
         own = np.flatnonzero(selectors == selector)
         if selector == ESCAPE:
             values[starts[own]] = escapes[(words[own] & np.uint64(2**60 - 1)).astype(np.int64)]
         elif BITS[selector]:
             mask = np.uint64(2 ** int(BITS[selector]) - 1)
+            at, packed = starts[own], words[own]
             for k in range(COUNTS[selector]):
-                values[starts[own] + k] = words[own] >> np.uint64(k * BITS[selector]) & mask
+                values[at + k] = packed >> np.uint64(k * BITS[selector]) & mask
     return values
 
 

@@ -49,8 +49,8 @@ class WordEncoder:
         return [array("I", x.ids).tobytes() for x in coded]
 
     def _learn_letters(self, words: list[str]) -> list[str]:
-        """Learn words that are nothing but letters by merging alone; returns those left to the whole tokenizer."""
-        text = " ".join(words)
+        """Learn words of letters, some behind a line break, by merging alone; returns those left to the whole tokenizer."""
+        text = " ".join(words).replace("\n", "")
         if self._tokenizer.normalizer:
             text = self._tokenizer.normalizer.normalize_str(text)
             if len(plain := text.split(" ")) != len(words) or not all(map(str.isalpha, plain)):
@@ -59,7 +59,10 @@ class WordEncoder:
         for word, coded in zip(words, text.split(" ")):
             if not coded.isascii():
                 coded = coded.encode().decode("latin-1").translate(_BYTES)
-            known[word] = array("I", [t.id for t in merged(space + coded)]).tobytes()
+            if word[0] == "\n":
+                known[word] = self._line + array("I", [t.id for t in merged(coded)]).tobytes()
+            else:
+                known[word] = array("I", [t.id for t in merged(space + coded)]).tobytes()
         return []
 
     def _learn(self, words: set[str]) -> None:
@@ -71,7 +74,7 @@ class WordEncoder:
         for word in words:
             stem = word.rstrip(_MARKS)
             # Letters of later scripts may be unknown to one of the libraries.
-            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0530"):
+            if (stem[1:] if stem[:1] == "\n" else stem).isalpha() and (stem.isascii() or max(stem) < "\u0530"):
                 if stem not in known:
                     letters.add(stem)
                 if len(stem) < len(word):
@@ -93,11 +96,13 @@ class WordEncoder:
         # A line break before the text lets its first word be looked up like any other.
         words = ("\n" + text.replace("\n", " \n")).split(" ")
         ids = list(map(self._known.get, words))
-        if None in ids:
+        try:
+            joined = b"".join(ids)
+        except TypeError:  # new words have no ids yet
             self._learn({w for w, own in zip(words, ids) if own is None})
             known = self._known
-            ids = [own if own is not None else known[w] for w, own in zip(words, ids)]
-        return np.frombuffer(b"".join(ids), dtype=np.uint32)[len(self._line) // 4 :]
+            joined = b"".join([own if own is not None else known[w] for w, own in zip(words, ids)])
+        return np.frombuffer(joined, dtype=np.uint32)[len(self._line) // 4 :]
 
 
 @lru_cache(maxsize=4)

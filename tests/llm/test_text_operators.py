@@ -18,7 +18,7 @@ from larder.llm import (
     substring_dedup, token_files,
 )
 from larder.llm.html_blocks import blocks
-from larder.llm.tokens import encoder, tokenizer_file
+from larder.llm.tokens import WordEncoder, encoder, tokenizer_file
 
 DOCS = "doc_id long, text string, id string, n_words string"
 
@@ -112,6 +112,16 @@ def test_word_ids_are_the_tokenizers_ids(name):
         assert tokens.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_behind_line_breaks_need_no_whole_tokenizer(name, monkeypatch):
+    from tokenizers import Tokenizer
+
+    text = "One two\nThree four\nétés\nfive"
+    tokens = WordEncoder(tokenizer_file(name))
+    monkeypatch.setattr(tokens, "_whole", lambda texts: [pytest.fail(repr(t)) for t in texts])
+    assert tokens.encode(text).tolist() == Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_tight(docs):
     rows = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=256).collect()
     places = {}
